@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import marts, staging
-from orderflow.session import ensure_utc
-from orderflow.sources.tables import read_raw_orders
+from orderflow.operators import marts, messages, metrics, quality, staging
+from orderflow.schema import RAW_COLUMNS
+from orderflow.session import ensure_utc, new_run_dir
+from orderflow.sources.sinks import append_raw_orders
+from orderflow.sources.tables import read_order_messages, read_product_catalog, read_raw_orders
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,6 +25,11 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw_orders(spark, source_dir)
 
 
+def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_order_messages(spark, source_dir)
+
+
 def latest_ingestion(raw: DataFrame):
     """The newest ``ingested_at`` as a scalar-subquery Column."""
     return raw.agg(F.max("ingested_at")).scalar()
@@ -77,3 +84,152 @@ def city_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.top_products_by_revenue(staging.enriched_orders(_raw(spark, source_dir)), k=100)
+
+
+# --- operational metrics ----------------------------------------------------
+
+
+def raw_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.raw_table_stats(_raw(spark, source_dir))
+
+
+def recent_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return metrics.recent_ingest_counts(raw, latest_ingestion(raw))
+
+
+def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.status_breakdown(_raw(spark, source_dir))
+
+
+def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.top_cities(_raw(spark, source_dir), k=5)
+
+
+def ingestion_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return metrics.ingestion_metrics(raw, latest_ingestion(raw))
+
+
+def revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return metrics.revenue_kpis(staging.enriched_orders(raw), latest_ingestion(raw))
+
+
+def ingest_batch_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.ingest_batch_sizes(_raw(spark, source_dir))
+
+
+def null_count_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.null_count_alerts(_raw(spark, source_dir), threshold=1.0)
+
+
+def ingest_latency_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.ingest_latency_percentiles(_raw(spark, source_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.approx_amount_quantiles(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.approx_daily_unique_customers(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def late_landed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.late_landed_revenue(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    decoded = messages.decode_order_messages(_messages(spark, source_dir))
+    return metrics.data_profile(_raw(spark, source_dir), decoded)
+
+
+# --- quality ----------------------------------------------------------------
+
+
+def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    stg = staging.stg_orders(raw)
+    enriched = staging.int_orders_enriched(stg)
+    models = {
+        "stg_orders": stg,
+        "mart_daily_revenue": marts.mart_daily_revenue(enriched),
+        "mart_top_products": marts.mart_top_products(enriched),
+        "mart_order_funnel": marts.mart_order_funnel(enriched),
+    }
+    return quality.run_quality_tests(models)
+
+
+def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_order_ids(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def unaccepted_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unaccepted_status_values(_raw(spark, source_dir))
+
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.not_null_violations(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def repeated_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_order_events(_raw(spark, source_dir))
+
+
+def product_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.product_name_conflicts(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.city_spelling_variants(_raw(spark, source_dir))
+
+
+def order_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg = staging.stg_orders(_raw(spark, source_dir))
+    return quality.order_price_audit(stg, read_product_catalog(spark, source_dir))
+
+
+# --- broker records ---------------------------------------------------------
+
+
+def decode_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.decode_order_messages(_messages(spark, source_dir))
+
+
+def undecodable_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.undecodable_messages(_messages(spark, source_dir))
+
+
+def message_key_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.message_key_mismatch(_messages(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.late_arrivals(_messages(spark, source_dir))
+
+
+def stage_loss_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.stage_loss_breakdown(_messages(spark, source_dir))
+
+
+def dedup_orders_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.dedup_orders_batch(_messages(spark, source_dir))
+
+
+def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every raw row as a broker record. Publishing the result is
+    ``sources.publish_to_kafka(records, servers, topic)``."""
+    return messages.encode_order_messages(_raw(spark, source_dir))
+
+
+def conform_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode every message, land the rows that fit the raw table's limits and
+    quarantine the rest; returns the quarantined rows with their reasons."""
+    decoded = messages.decode_order_messages(_messages(spark, source_dir))
+    fits, rejects = messages.conform_raw_orders(decoded)
+    run = new_run_dir(spark, "conform_raw_orders")
+    stamped = fits.withColumn("ingested_at", F.current_timestamp()).select(*RAW_COLUMNS)
+    append_raw_orders(stamped, f"{run}/raw_orders")
+    rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
+    return spark.read.parquet(f"{run}/rejected_messages").select("partition", "offset", "bad_columns")
