@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import avg_as_double, count_where, sum_where
 from orderflow.functions.times import seconds_between
+from orderflow.operators.staging import INT_ORDERS_ENRICHED_SQL as _ENRICHED_SQL
 from orderflow.schema import RAW_COLUMNS
 
 
@@ -213,3 +214,77 @@ def data_profile(raw: DataFrame, decoded_messages: DataFrame) -> DataFrame:
             msg_stats["messages"] > 0, F.lit(100.0) * msg_stats["parseable"] / msg_stats["messages"]
         ).alias("parseable_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``raw_orders``, used to test the
+# metrics above against an independent engine.
+
+
+RAW_TABLE_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_rows, max(ingested_at) AS latest_ingested_at FROM raw_orders
+"""
+
+RECENT_INGEST_COUNTS_SQL = """
+SELECT a.m AS as_of,
+       CAST(count(*) FILTER (WHERE r.ingested_at >= a.m - INTERVAL 1 MINUTE) AS BIGINT) AS rows_last_1m,
+       CAST(count(*) FILTER (WHERE r.ingested_at >= a.m - INTERVAL 5 MINUTE) AS BIGINT) AS rows_last_5m
+FROM raw_orders AS r, (SELECT max(ingested_at) AS m FROM raw_orders) AS a
+GROUP BY a.m
+"""
+
+STATUS_BREAKDOWN_SQL = """
+SELECT status, CAST(count(*) AS BIGINT) AS rows,
+       count(*) * 100.0 / (SELECT count(*) FROM raw_orders) AS pct
+FROM raw_orders GROUP BY status
+"""
+
+TOP_CITIES_SQL = """
+SELECT city, CAST(count(*) AS BIGINT) AS rows FROM raw_orders
+GROUP BY city ORDER BY rows DESC, city ASC NULLS LAST LIMIT 5
+"""
+
+INGESTION_METRICS_SQL = """
+SELECT a.m AS as_of,
+       CAST(count(*) FILTER (WHERE r.ingested_at >= a.m - INTERVAL 1 MINUTE) AS BIGINT) AS events_last_minute,
+       CAST(count(*) FILTER (WHERE r.ingested_at >= a.m - INTERVAL 1 HOUR) AS BIGINT) AS events_last_hour,
+       count(*) FILTER (WHERE r.ingested_at >= a.m - INTERVAL 1 HOUR) / 3600.0 AS events_per_second,
+       avg((epoch_us(r.ingested_at) - epoch_us(r.event_ts)) / 1000.0) AS avg_latency_ms
+FROM raw_orders AS r, (SELECT max(ingested_at) AS m FROM raw_orders) AS a
+GROUP BY a.m
+"""
+
+REVENUE_KPIS_SQL = f"""
+WITH e AS ({_ENRICHED_SQL}),
+     d AS (SELECT CAST(max(ingested_at) AT TIME ZONE 'UTC' AS DATE) AS today FROM raw_orders)
+SELECT d.today AS as_of_date,
+       CAST(coalesce(sum(e.amount) FILTER (WHERE e.order_date = d.today), 0) AS DECIMAL(20,2)) AS todays_revenue,
+       CAST(count(DISTINCT e.order_id) FILTER (WHERE e.order_date = d.today) AS BIGINT) AS todays_orders,
+       CAST(sum(e.amount) AS DECIMAL(20,2)) AS all_time_revenue,
+       CAST(sum(e.amount) AS DOUBLE) / nullif(count(*), 0) AS avg_order_value
+FROM d LEFT JOIN e ON e.is_successful
+GROUP BY d.today
+"""
+
+INGEST_BATCH_SIZES_SQL = """
+SELECT ingested_at, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS null_id_rows
+FROM raw_orders GROUP BY ingested_at
+"""
+
+NULL_COUNT_ALERTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, '{c}' AS column_name,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows,
+       count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*) AS null_pct
+FROM raw_orders GROUP BY 1"""
+    for c in RAW_COLUMNS if c != "ingested_at"
+) + ") AS t WHERE null_pct > 1"
+
+LATE_LANDED_REVENUE_SQL = f"""
+SELECT order_date, CAST(sum(amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows,
+       CAST(coalesce(sum(amount) FILTER (WHERE late), 0) AS DECIMAL(20,2)) AS late_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE late), 0) AS DOUBLE) * 100 / CAST(sum(amount) AS DOUBLE) AS late_pct
+FROM (SELECT *, coalesce(CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) > order_date, false) AS late
+      FROM ({_ENRICHED_SQL}) AS e WHERE is_successful) AS t
+GROUP BY order_date
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import count_where
 from orderflow.functions.text import title_case_words, trim_spaces
+from orderflow.operators.staging import STG_ORDERS_SQL, TITLE_CASE_CITY_SQL
 from orderflow.schema import ORDER_STATUSES
 
 NOT_NULL = "not_null"
@@ -217,3 +218,106 @@ def order_price_audit(stg: DataFrame, catalog: DataFrame, max_broadcast_rows: in
         "order_id", "product_id", "event_ts", "ingested_at", "quantity", "unit_price", "list_price", "amount",
         issues.alias("issues"),
     ).where(F.size("issues") > 0)
+
+
+# Reference SQL (DuckDB dialect) over ``raw_orders`` and ``product_catalog``,
+# used to test the checks above against an independent engine.
+_STG = f"({STG_ORDERS_SQL}) AS s"
+
+
+def _not_null_sql(model: str, source: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS rule, "
+            f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS failures FROM {source}")
+
+
+def _unique_sql(model: str, source: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS rule, "
+            f"CAST(count(*) AS BIGINT) AS failures FROM (SELECT {column} FROM {source} "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1) AS u")
+
+
+def _quality_sources() -> dict[str, str]:
+    from orderflow.operators.marts import MART_DAILY_REVENUE_SQL, MART_ORDER_FUNNEL_SQL, MART_TOP_PRODUCTS_SQL
+
+    return {
+        "stg_orders": _STG,
+        "mart_daily_revenue": f"({MART_DAILY_REVENUE_SQL}) AS m",
+        "mart_top_products": f"({MART_TOP_PRODUCTS_SQL}) AS m",
+        "mart_order_funnel": f"({MART_ORDER_FUNNEL_SQL}) AS m",
+    }
+
+
+def _run_quality_tests_sql() -> str:
+    parts = []
+    sources = _quality_sources()
+    for model, rules in DECLARED_RULES.items():
+        for column, rule in rules:
+            if rule == NOT_NULL:
+                parts.append(_not_null_sql(model, sources[model], column))
+            elif rule == UNIQUE:
+                parts.append(_unique_sql(model, sources[model], column))
+            else:
+                accepted = ", ".join(f"'{v}'" for v in ACCEPTED[(model, column)])
+                parts.append(
+                    f"SELECT '{model}' AS model, '{column}' AS column_name, 'accepted_values' AS rule, "
+                    f"CAST(count(DISTINCT {column}) FILTER (WHERE {column} NOT IN ({accepted})) AS BIGINT) "
+                    f"AS failures FROM {sources[model]}"
+                )
+    return "SELECT *, failures = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ") AS r"
+
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+SELECT order_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT status) AS BIGINT) AS statuses
+FROM {_STG} WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+UNACCEPTED_STATUS_VALUES_SQL = """
+SELECT status, CAST(count(*) AS BIGINT) AS rows FROM raw_orders
+WHERE status IS NOT NULL AND status NOT IN ('placed', 'confirmed', 'shipped', 'delivered', 'cancelled')
+GROUP BY status
+"""
+
+NOT_NULL_VIOLATIONS_SQL = f"""
+SELECT order_id, user_id, product_id, event_ts, ingested_at,
+       list_filter([CASE WHEN amount IS NULL THEN 'amount' END, CASE WHEN city IS NULL THEN 'city' END,
+                    CASE WHEN order_id IS NULL THEN 'order_id' END, CASE WHEN status IS NULL THEN 'status' END,
+                    CASE WHEN user_id IS NULL THEN 'user_id' END], lambda x: x IS NOT NULL) AS null_columns
+FROM {_STG}
+WHERE order_id IS NULL OR user_id IS NULL OR amount IS NULL OR status IS NULL OR city IS NULL
+"""
+
+REPEATED_ORDER_EVENTS_SQL = """
+SELECT order_id, status, event_ts, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT ingested_at) AS BIGINT) AS batches
+FROM raw_orders WHERE order_id IS NOT NULL
+GROUP BY order_id, status, event_ts HAVING count(*) > 1
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+SELECT product_id, CAST(count(DISTINCT {{'n': product_name, 'c': category}}) AS BIGINT) AS variants,
+       list_sort(list_distinct(list(product_name))) AS names
+FROM {_STG} WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING count(DISTINCT {{'n': product_name, 'c': category}}) > 1
+"""
+
+CITY_SPELLING_VARIANTS_SQL = f"""
+SELECT city_norm AS city, CAST(count(DISTINCT city) AS BIGINT) AS variants,
+       list_sort(list_distinct(list(city))) AS spellings, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT city, {TITLE_CASE_CITY_SQL} AS city_norm FROM raw_orders WHERE city IS NOT NULL) AS c
+GROUP BY city_norm HAVING count(DISTINCT city) > 1
+"""
+
+ORDER_PRICE_AUDIT_SQL = f"""
+SELECT * FROM (
+  SELECT s.order_id, s.product_id, s.event_ts, s.ingested_at, s.quantity, s.unit_price, p.list_price, s.amount,
+         list_filter([
+           CASE WHEN s.unit_price IS NOT NULL AND s.quantity IS NOT NULL
+                 AND s.amount <> s.unit_price * s.quantity THEN 'amount_differs' END,
+           CASE WHEN p.product_id IS NOT NULL AND s.unit_price IS NOT NULL
+                 AND s.unit_price <> p.list_price THEN 'price_differs' END,
+           CASE WHEN p.product_id IS NULL THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS issues
+  FROM {_STG} LEFT JOIN product_catalog AS p ON s.product_id = p.product_id) AS t
+WHERE len(issues) > 0
+"""
+
+RUN_QUALITY_TESTS_SQL = _run_quality_tests_sql()

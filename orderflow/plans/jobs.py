@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import marts, messages, metrics, quality, staging
+from orderflow.operators import marts, messages, metrics, orders, quality, staging
 from orderflow.schema import RAW_COLUMNS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources.sinks import append_raw_orders
@@ -233,3 +233,42 @@ def conform_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     append_raw_orders(stamped, f"{run}/raw_orders")
     rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
     return spark.read.parquet(f"{run}/rejected_messages").select("partition", "offset", "bad_columns")
+
+
+# --- order analytics --------------------------------------------------------
+
+
+def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_current_state(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.status_transitions(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_fulfilment_times(staging.stg_orders(_raw(spark, source_dir)))
+
+
+def same_day_repeat_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.same_day_repeat_orders(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def order_segment_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_segment_rank(staging.stg_orders_minimal(_raw(spark, source_dir)))
+
+
+def customer_repeat_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.customer_repeat_purchases(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def payment_method_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.payment_method_adoption(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def city_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.city_growth(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.weekday_hour_orders(staging.enriched_orders(_raw(spark, source_dir)))
