@@ -28,13 +28,18 @@ from orderflow.operators.staging import valid_order_predicate
 WATERMARK_DELAY_SECONDS = 600
 
 
-def decoded_fields(value: Column) -> list[Column]:
-    """The 12 typed event fields of a JSON message body, plus is_high_value.
+def parse_body(value: Column) -> Column:
+    """The JSON body as a struct of the 12 wire fields (all NULL for a body
+    that is not a JSON object)."""
+    return F.from_json(value.cast("string"), WIRE_SCHEMA)
+
+
+def typed_fields(body: Column) -> list[Column]:
+    """The 12 typed event fields from a parsed body.
 
     Prices are JSON numbers rounded half away from zero to decimal(10,2);
     strings, NaN and values of 10^8 or more give NULL. ``event_ts`` is
     ISO-8601 text converted to UTC."""
-    body = F.from_json(value.cast("string"), WIRE_SCHEMA)
     cols = []
     for name in EVENT_FIELDS:
         field = body[name]
@@ -53,8 +58,13 @@ def add_high_value_flag(df: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) ->
 
 def decode_order_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per broker record: the ``keep`` columns, the 12 typed event
-    fields and the high-value flag."""
-    decoded = messages.select(*keep, *decoded_fields(F.col("value")))
+    fields and the high-value flag.
+
+    The body is parsed once into a struct column and the fields are taken
+    from it in a second projection, which Catalyst keeps separate because
+    the parse is expensive, so each message is parsed exactly once."""
+    parsed = messages.select(*keep, parse_body(F.col("value")).alias("_body"))
+    decoded = parsed.select(*keep, *typed_fields(F.col("_body")))
     return add_high_value_flag(decoded)
 
 

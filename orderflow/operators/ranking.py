@@ -35,11 +35,11 @@ def assign_pieces(
     sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.where(F.col("_rows") > rows_per_piece).select(*group_cols)
     fractions = [i / max_pieces for i in range(1, max_pieces)]
-    hot_rows = _join_on_groups(keyed, hot, group_cols, "left_semi")
+    hot_rows = join_null_safe(keyed, hot, group_cols, "left_semi")
     cuts = hot_rows.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx("_lead", fractions, 10 * max_pieces)).alias("_cuts")
     )
-    with_cuts = _join_on_groups(keyed, cuts, group_cols, "left")
+    with_cuts = join_null_safe(keyed, cuts, group_cols, "left")
     below = F.size(F.filter("_cuts", lambda b: b < F.col("_lead")))
     return (
         with_cuts.withColumn("_piece", F.coalesce(below, F.lit(0)))
@@ -77,7 +77,7 @@ def sequence_within_groups(
         .where(F.col("_piece") > 0)
         .drop("_n")
     )
-    joined = _join_on_groups(numbered, offsets, group_cols + ["_piece"], "left")
+    joined = join_null_safe(numbered, offsets, group_cols + ["_piece"], "left")
     return joined.withColumn(out_col, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint")).drop(
         "_piece", "_hot", "_local", "_offset"
     )
@@ -113,12 +113,12 @@ def previous_within_groups(
     carried = last_of_piece.select(
         *group_cols, F.lead("_piece").over(nxt).alias("_piece"), F.col("_last").alias("_carry")
     ).where(F.col("_piece").isNotNull())
-    joined = _join_on_groups(lagged, carried, group_cols + ["_piece"], "left")
+    joined = join_null_safe(lagged, carried, group_cols + ["_piece"], "left")
     prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
     return joined.withColumn(out_col, prev).drop("_piece", "_hot", "_prev", "_pos", "_carry")
 
 
-def _join_on_groups(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on ``cols`` treating NULL keys as equal (NULL is its own group)."""
     renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
                            *[c for c in right.columns if c not in cols])

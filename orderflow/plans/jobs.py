@@ -10,14 +10,24 @@ computed as scalar subqueries inside the plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import marts, messages, metrics, orders, quality, staging
+from orderflow.plans import refresh
 from orderflow.schema import RAW_COLUMNS
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources.sinks import append_raw_orders
-from orderflow.sources.tables import read_order_messages, read_product_catalog, read_raw_orders
+from orderflow.sources.tables import (
+    read_order_messages,
+    read_order_stream,
+    read_product_catalog,
+    read_raw_orders,
+    table_path,
+)
+from orderflow.streaming import ingest, live
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,10 +248,6 @@ def conform_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- order analytics --------------------------------------------------------
 
 
-def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders.order_current_state(staging.stg_orders(_raw(spark, source_dir)))
-
-
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.status_transitions(staging.stg_orders(_raw(spark, source_dir)))
 
@@ -272,3 +278,114 @@ def city_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.weekday_hour_orders(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+# --- refresh and incremental merges -----------------------------------------
+
+
+def refresh_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the two model views and replace the three marts; returns each
+    model's row count after the run."""
+    return refresh.refresh_models(spark, _raw(spark, source_dir))
+
+
+def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the marts from ``source_dir``, then count every mart table."""
+    refresh.refresh_models(spark, _raw(spark, source_dir))
+    return refresh.mart_row_counts(spark)
+
+
+def incremental_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the daily revenue mart from rows landed up to a day before the
+    newest ingestion, then merge the last day's rows into it."""
+    return refresh.incremental_daily_revenue(spark, _raw(spark, source_dir))
+
+
+def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the order-state table from rows landed up to a day before the
+    newest ingestion, then upsert the last day's rows into it."""
+    raw = _raw(spark, source_dir)
+    earlier, later = refresh.split_by_landing(raw)
+    table = f"order_state_events_{uuid.uuid4().hex[:12]}"
+    refresh.upsert_order_state(spark, earlier, table=table)
+    return refresh.upsert_order_state(spark, later, table=table)
+
+
+# --- streaming ---------------------------------------------------------------
+
+
+def _topic_files(source_dir: str) -> str:
+    """The broker-record table of ``source_dir`` as a path a file stream can
+    watch (a glob, so a single file works as well as a folder)."""
+    path = table_path(source_dir, "order_messages")
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _run_stream(start, spark: SparkSession, source_dir: str, job: str):
+    run = new_run_dir(spark, job)
+    messages = read_order_stream(spark, path=_topic_files(source_dir))
+    query = start(messages, run)
+    query.awaitTermination()
+    return run
+
+
+def ingest_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the whole topic into a fresh raw table and return its rows."""
+    run = _run_stream(
+        lambda m, r: ingest.ingest_order_stream(m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None),
+        spark, source_dir, "ingest_order_stream",
+    )
+    return spark.read.parquet(f"{run}/raw_orders")
+
+
+def replay_safe_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the whole topic writing each micro-batch under its batch id;
+    returns the landed rows with ``batch_id``."""
+    run = _run_stream(
+        lambda m, r: ingest.ingest_order_stream(
+            m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None, replay_safe=True
+        ),
+        spark, source_dir, "replay_safe_ingest",
+    )
+    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS, "batch_id")
+
+
+def dedup_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the topic dropping order ids repeated within the 10-minute
+    event-time watermark and rows later than it."""
+    run = _run_stream(
+        lambda m, r: ingest.ingest_dedup_across_batches(m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None),
+        spark, source_dir, "dedup_across_batches",
+    )
+    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS)
+
+
+def _live(spark: SparkSession, source_dir: str, job: str, build, keys: list[str]) -> DataFrame:
+    live.use_rocksdb_state(spark)
+    run = _run_stream(
+        lambda m, r: live.start_update_log(build(m), f"{r}/log", f"{r}/checkpoint", trigger=None),
+        spark, source_dir, job,
+    )
+    return live.current_view(spark, f"{run}/log", keys)
+
+
+def stream_event_counts_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, "stream_event_counts_per_minute", live.event_counts_per_minute,
+                 ["window_start"]).select("window_start", "window_end", "messages", "orders")
+
+
+def stream_status_city_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, "stream_status_city_counts", live.status_city_counts, ["status", "city"])
+
+
+def stream_hourly_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, "stream_hourly_city_revenue", live.hourly_city_revenue,
+                 ["window_start", "city"])
+
+
+def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run_stream(
+        lambda m, r: live.start_alerts(live.high_value_orders(m), f"{r}/alerts", f"{r}/checkpoint", trigger=None),
+        spark, source_dir, "stream_high_value_orders",
+    )
+    return spark.read.parquet(f"{run}/alerts")

@@ -69,7 +69,7 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     df.write.mode("errorifexists").parquet(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
