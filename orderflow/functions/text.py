@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A maximal run of Unicode letters and digits, or a maximal run of anything else.
 _WORD_OR_GAP = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
 _STARTS_WORD = r"^[\p{L}\p{N}]"
+_ASCII_WORDS = r"^[A-Za-z0-9 ]*$"
 
 
 def trim_spaces(col: Column) -> Column:
@@ -32,7 +33,9 @@ def title_case_words(col: Column) -> Column:
             F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
         ).otherwise(p),
     )
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    # Text of ASCII letters, digits and spaces only (most values) has words
+    # split by spaces alone, where the built-in initcap agrees and is cheaper.
+    return F.when(col.rlike(_ASCII_WORDS), F.initcap(col)).when(col.isNotNull(), F.array_join(cased, ""))
 
 
 def utf8_text(col: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,8 +160,14 @@ def data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the staging model and the three marts from the raw table and run
+    the 16 declared rules on them.
+
+    The staged rows are persisted for the run, so the raw table is scanned
+    and cleaned once for the staging rules and all three marts; the 16-row
+    report is then built on the driver and the staged rows released."""
     raw = _raw(spark, source_dir)
-    stg = staging.stg_orders(raw)
+    stg = staging.stg_orders(raw).persist(StorageLevel.MEMORY_AND_DISK)
     enriched = staging.int_orders_enriched(stg)
     models = {
         "stg_orders": stg,
@@ -168,7 +175,12 @@ def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
         "mart_top_products": marts.mart_top_products(enriched),
         "mart_order_funnel": marts.mart_order_funnel(enriched),
     }
-    return quality.run_quality_tests(models)
+    try:
+        report = quality.run_quality_tests(models)
+        rows = report.collect()
+        return spark.createDataFrame(rows, report.schema)
+    finally:
+        stg.unpersist()
 
 
 def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import marts, orders, staging
@@ -30,18 +31,25 @@ MART_BUILDERS = {
 def refresh_models(spark: SparkSession, raw: DataFrame, database: str = MART_DATABASE,
                    root: str | None = None) -> DataFrame:
     """Publish ``stg_orders`` and ``int_orders_enriched`` as views, replace the
-    three marts, and return each model's row count after the run."""
+    three marts, and return each model's row count after the run.
+
+    The enriched rows are persisted (memory, spilling to disk) for the
+    duration of the refresh so the raw table is scanned and cleaned once for
+    all three marts, and each mart's row count is observed on its own write
+    instead of being re-read. The report is five rows, built on the driver."""
     publish_view(staging.stg_orders(raw), "stg_orders")
     publish_view(staging.int_orders_enriched(spark.table("stg_orders")), "int_orders_enriched")
-    for name, build in MART_BUILDERS.items():
-        replace_table(spark, build(spark.table("int_orders_enriched")), database, name, root)
-    counts = [_row_count(spark.table(v), v) for v in ("stg_orders", "int_orders_enriched")]
-    counts += [_row_count(spark.table(f"`{database}`.`{name}`"), name) for name in MART_BUILDERS]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def _row_count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+    shared = spark.table("int_orders_enriched").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged_rows = shared.count()
+        counts = [("stg_orders", staged_rows), ("int_orders_enriched", staged_rows)]
+        for name, build in MART_BUILDERS.items():
+            seen = Observation(f"refresh_{name}")
+            replace_table(spark, build(shared).observe(seen, F.count(F.lit(1)).alias("rows")), database, name, root)
+            counts.append((name, int(seen.get.get("rows", 0))))
+    finally:
+        shared.unpersist()
+    return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
 def like_to_regex(pattern: str) -> str:

@@ -19,7 +19,21 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, name))
+    return balance_splits(spark, spark.read.parquet(table_path(source_dir, name)))
+
+
+def balance_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has task
+    slots (a small table, or a file written as a single row group) over all
+    slots, so row-level work before the first shuffle runs in parallel.
+
+    Parquet splits by row group, so a one-row-group file is read by one task
+    however large the cluster. A large table already arrives in many splits
+    and is returned unchanged, without an extra shuffle."""
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
