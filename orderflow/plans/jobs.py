@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import marts, messages, metrics, orders, quality, staging
+from orderflow.operators import marts, messages, metrics, orders, outlook, quality, staging
 from orderflow.plans import refresh
 from orderflow.schema import RAW_COLUMNS
 from orderflow.session import ensure_utc, new_run_dir
@@ -401,3 +401,16 @@ def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, source_dir, "stream_high_value_orders",
     )
     return spark.read.parquet(f"{run}/alerts")
+
+
+# --- outlook -------------------------------------------------------------------
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day daily unit forecasts per product from the last 56 days."""
+    return outlook.demand_forecast(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn risk per customer as of the latest order date."""
+    return outlook.churn_risk(staging.enriched_orders(_raw(spark, source_dir)))
