@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import avg_as_double, count_where, exact_pct, sum_where
 from orderflow.operators import staging
+from orderflow.operators.ranking import sequence_within_groups
 from orderflow.operators.staging import successful_orders
 from orderflow.schema import ORDER_STATUSES
 
@@ -61,16 +62,20 @@ def mart_order_funnel(enriched: DataFrame) -> DataFrame:
 
 def revenue_rank(product_stats: DataFrame) -> DataFrame:
     """Rank by revenue, descending, over all rows; ties share a rank and
-    leave a gap. Runs on one row per product."""
-    return product_stats.withColumn(
-        "revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))).cast("bigint")
+    leave a gap. Runs on one row per product, and is split into parallel
+    pieces by revenue when the product list is large, so no single task
+    sorts the whole list."""
+    return sequence_within_groups(
+        product_stats, [], [F.desc("total_revenue")], -F.col("total_revenue"), "revenue_rank", ties=True
     )
 
 
 def category_revenue_rank(product_stats: DataFrame) -> DataFrame:
     """The same rank within each category (NULL category is one category)."""
-    w = Window.partitionBy("category").orderBy(F.desc("total_revenue"))
-    return product_stats.withColumn("category_revenue_rank", F.rank().over(w).cast("bigint"))
+    return sequence_within_groups(
+        product_stats, ["category"], [F.desc("total_revenue")], -F.col("total_revenue"),
+        "category_revenue_rank", ties=True,
+    )
 
 
 def mart_top_products(enriched: DataFrame) -> DataFrame:

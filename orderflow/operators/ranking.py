@@ -56,16 +56,25 @@ def sequence_within_groups(
     out_col: str,
     rows_per_piece: int = 1_000_000,
     max_pieces: int = 256,
+    ties: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... numbering each group's rows in ``order_cols``.
 
     ``lead`` must be an expression whose ascending order (NULLs first) agrees
     with the first key of ``order_cols``: e.g. ``-amount`` for ``amount``
     descending with NULLs first. The numbering is exact whatever the error of
-    the quantiles that cut oversized groups (see ``assign_pieces``).
+    the quantiles that cut oversized groups (see ``assign_pieces``). With
+    ``ties=True`` it is ``rank()`` instead of ``row_number()``: tied rows
+    share the lowest position and leave a gap, which stays exact because tied
+    rows always fall in the same piece. With no ``group_cols`` the whole
+    frame is one group, still numbered in parallel pieces when it is large.
     """
+    whole = not group_cols
+    if whole:
+        df, group_cols = df.withColumn("_all", F.lit(0)), ["_all"]
     pieced = assign_pieces(df, group_cols, lead, rows_per_piece, max_pieces)
-    local = F.row_number().over(Window.partitionBy(*group_cols, "_piece").orderBy(*order_cols))
+    position = F.rank() if ties else F.row_number()
+    local = position.over(Window.partitionBy(*group_cols, "_piece").orderBy(*order_cols))
     numbered = pieced.withColumn("_local", local)
 
     # Rows in earlier pieces of the same group; only oversized groups have
@@ -78,9 +87,10 @@ def sequence_within_groups(
         .drop("_n")
     )
     joined = join_null_safe(numbered, offsets, group_cols + ["_piece"], "left")
-    return joined.withColumn(out_col, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint")).drop(
+    result = joined.withColumn(out_col, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint")).drop(
         "_piece", "_hot", "_local", "_offset"
     )
+    return result.drop("_all") if whole else result
 
 
 def previous_within_groups(

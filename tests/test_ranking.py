@@ -42,3 +42,17 @@ def test_hot_group_is_split(spark):
     pieced = ranking.assign_pieces(df, ["g"], F.col("v"), rows_per_piece=500, max_pieces=16)
     pieces = {r["g"]: r["n"] for r in pieced.groupBy("g").agg(F.count_distinct("_piece").alias("n")).collect()}
     assert pieces["cold"] == 1 and pieces["hot"] > 4
+
+
+@pytest.mark.parametrize("rows_per_piece", [3, 10**9])
+def test_rank_with_ties_equals_rank(spark, rows_per_piece):
+    # Made-up revenues with many ties, some groups large enough to be cut.
+    rows = [(f"c{i % 3}" if i % 11 else None, float((i * 7) % 13), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, id long")
+    for groups in ([], ["g"]):
+        got = ranking.sequence_within_groups(df, groups, [F.desc("v")], -F.col("v"), "r",
+                                             rows_per_piece=rows_per_piece, max_pieces=8, ties=True)
+        w = Window.partitionBy(*groups).orderBy(F.desc("v")) if groups else Window.orderBy(F.desc("v"))
+        want = df.withColumn("r", F.rank().over(w).cast("bigint"))
+        assert got.exceptAll(want.select(got.columns)).count() == 0
+        assert got.count() == want.count()
