@@ -60,28 +60,40 @@ def mart_order_funnel(enriched: DataFrame) -> DataFrame:
     )
 
 
-def revenue_rank(product_stats: DataFrame) -> DataFrame:
+def revenue_rank(product_stats: DataFrame, split: bool = False) -> DataFrame:
     """Rank by revenue, descending, over all rows; ties share a rank and
-    leave a gap. Runs on one row per product, and is split into parallel
-    pieces by revenue when the product list is large, so no single task
-    sorts the whole list."""
-    return sequence_within_groups(
-        product_stats, [], [F.desc("total_revenue")], -F.col("total_revenue"), "revenue_rank", ties=True
+    leave a gap.
+
+    The input is one row per product, a list bounded by the product
+    catalogue rather than by the event volume, so one sorted partition is
+    the cheapest plan. ``split=True`` ranks in parallel pieces by revenue
+    instead (``sequence_within_groups``), for product lists too long for
+    one task."""
+    if split:
+        return sequence_within_groups(
+            product_stats, [], [F.desc("total_revenue")], -F.col("total_revenue"), "revenue_rank", ties=True
+        )
+    return product_stats.withColumn(
+        "revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))).cast("bigint")
     )
 
 
-def category_revenue_rank(product_stats: DataFrame) -> DataFrame:
+def category_revenue_rank(product_stats: DataFrame, split: bool = False) -> DataFrame:
     """The same rank within each category (NULL category is one category)."""
-    return sequence_within_groups(
-        product_stats, ["category"], [F.desc("total_revenue")], -F.col("total_revenue"),
-        "category_revenue_rank", ties=True,
-    )
+    if split:
+        return sequence_within_groups(
+            product_stats, ["category"], [F.desc("total_revenue")], -F.col("total_revenue"),
+            "category_revenue_rank", ties=True,
+        )
+    w = Window.partitionBy("category").orderBy(F.desc("total_revenue"))
+    return product_stats.withColumn("category_revenue_rank", F.rank().over(w).cast("bigint"))
 
 
-def mart_top_products(enriched: DataFrame) -> DataFrame:
+def mart_top_products(enriched: DataFrame, split_ranks: bool = False) -> DataFrame:
     """Per (product_id, product_name, category): orders, successful revenue,
     units and average, cancellations and rate, ranked by revenue overall and
-    within its category. No row limit."""
+    within its category. No row limit. ``split_ranks`` ranks in parallel
+    pieces (see ``revenue_rank``)."""
     ok = F.col("is_successful")
     stats = enriched.groupBy(*PRODUCT_KEYS).agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -93,7 +105,7 @@ def mart_top_products(enriched: DataFrame) -> DataFrame:
         count_where(F.col("status") == "cancelled").alias("cancelled_orders"),
     )
     stats = stats.withColumn("cancellation_rate_pct", exact_pct("cancelled_orders", "total_orders"))
-    return category_revenue_rank(revenue_rank(stats)).select(
+    return category_revenue_rank(revenue_rank(stats, split_ranks), split_ranks).select(
         *PRODUCT_KEYS,
         "total_orders",
         "total_revenue",
