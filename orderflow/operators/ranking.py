@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.session import shared_work_dir
+
 
 def assign_pieces(
     df: DataFrame,
@@ -30,8 +32,14 @@ def assign_pieces(
     pieces follow ``lead`` ascending (NULLs first, in piece 0) and rows with
     equal ``lead`` share a piece. Only the oversized groups' cut points are
     joined back; adaptive execution broadcasts that small table.
+
+    The input is read by several branches (group sizes, cut points, the rows
+    themselves), so it is first checkpointed to the shared checkpoint folder:
+    it is computed once and later branches, and any recomputation after a
+    lost executor, read the written copy.
     """
-    keyed = df.withColumn("_lead", lead)
+    shared_work_dir(df.sparkSession)
+    keyed = df.checkpoint(eager=True).withColumn("_lead", lead)
     sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.where(F.col("_rows") > rows_per_piece).select(*group_cols)
     fractions = [i / max_pieces for i in range(1, max_pieces)]

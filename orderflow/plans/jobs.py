@@ -334,6 +334,7 @@ def _topic_files(source_dir: str) -> str:
 
 
 def _run_stream(start, spark: SparkSession, source_dir: str, job: str):
+    ensure_utc(spark)
     run = new_run_dir(spark, job)
     messages = read_order_stream(spark, path=_topic_files(source_dir))
     query = start(messages, run)
