@@ -248,12 +248,15 @@ def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def conform_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode every message, land the rows that fit the raw table's limits and
     quarantine the rest; returns the quarantined rows with their reasons."""
-    decoded = messages.decode_order_messages(_messages(spark, source_dir))
-    fits, rejects = messages.conform_raw_orders(decoded)
-    run = new_run_dir(spark, "conform_raw_orders")
-    stamped = fits.withColumn("ingested_at", F.current_timestamp()).select(*RAW_COLUMNS)
-    append_raw_orders(stamped, f"{run}/raw_orders")
-    rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
+    decoded = messages.decode_order_messages(_messages(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits, rejects = messages.conform_raw_orders(decoded)
+        run = new_run_dir(spark, "conform_raw_orders")
+        stamped = fits.withColumn("ingested_at", F.current_timestamp()).select(*RAW_COLUMNS)
+        append_raw_orders(stamped, f"{run}/raw_orders")
+        rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{run}/rejected_messages").select("partition", "offset", "bad_columns")
 
 
