@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import marts, messages, metrics, orders, outlook, quality, staging
+from orderflow.operators.ranking import join_null_safe
 from orderflow.plans import refresh
 from orderflow.schema import RAW_COLUMNS
 from orderflow.session import ensure_utc, new_run_dir
@@ -385,18 +386,48 @@ def _live(spark: SparkSession, source_dir: str, job: str, build, keys: list[str]
     return live.current_view(spark, f"{run}/log", keys)
 
 
+def _live_with_distinct(spark: SparkSession, source_dir: str, job: str, rows, keys: list[str],
+                        measures: list, distinct_name: str) -> DataFrame:
+    """Run two streams over the topic: one keeps the additive measures per
+    key (update log), the other the exact distinct order count per key
+    (keyed deduplication); the result joins their current views."""
+    live.use_rocksdb_state(spark)
+    sums = _run_stream(
+        lambda m, r: live.start_update_log(rows(m).groupBy(*keys).agg(*measures), f"{r}/log", f"{r}/checkpoint",
+                                           trigger=None),
+        spark, source_dir, f"{job}_sums",
+    )
+    ids = _run_stream(
+        lambda m, r: live.start_new_id_log(rows(m), keys, "order_id", f"{r}/log", f"{r}/checkpoint", trigger=None),
+        spark, source_dir, f"{job}_ids",
+    )
+    current = live.current_view(spark, f"{sums}/log", keys)
+    distinct = live.distinct_view(spark, f"{ids}/log", keys, distinct_name)
+    joined = join_null_safe(current, distinct, keys, "left")
+    return joined.withColumn(distinct_name, F.coalesce(F.col(distinct_name), F.lit(0).cast("bigint")))
+
+
 def stream_event_counts_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _live(spark, source_dir, "stream_event_counts_per_minute", live.event_counts_per_minute,
-                 ["window_start"]).select("window_start", "window_end", "messages", "orders")
+    """Running message and distinct-order counts per event-time minute."""
+    counts = _live_with_distinct(
+        spark, source_dir, "stream_event_counts_per_minute", live.minute_rows, live.MINUTE_KEYS,
+        [F.count(F.lit(1)).alias("messages")], "orders",
+    )
+    return counts.select("window_start", "window_end", "messages", "orders")
 
 
 def stream_status_city_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running message counts per raw (status, city)."""
     return _live(spark, source_dir, "stream_status_city_counts", live.status_city_counts, ["status", "city"])
 
 
 def stream_hourly_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _live(spark, source_dir, "stream_hourly_city_revenue", live.hourly_city_revenue,
-                 ["window_start", "city"])
+    """Running distinct orders and revenue per event hour and city."""
+    revenue = _live_with_distinct(
+        spark, source_dir, "stream_hourly_city_revenue", live.hourly_city_rows, live.HOUR_CITY_KEYS,
+        [F.sum("amount").cast("decimal(20,2)").alias("revenue")], "orders",
+    )
+    return revenue.select("window_start", "city", "orders", "revenue")
 
 
 def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,12 @@ those rows under the batch id, and ``current_view`` reads the newest row per
 group. Writing a batch twice (a replay) replaces it, and the table never has
 to be rewritten in full, however many groups it holds.
 
+Exact distinct counts (orders per window) run as a second stream: a keyed
+``dropDuplicates`` on (key, order id) keeps one state entry per pair, and
+each micro-batch stores how many new pairs each key gained; the distinct
+count is the sum of those gains. No key's ids are ever gathered into one
+state row.
+
 No watermark is set on these aggregates: the result is over the whole
 stream, so a message counts however late it arrives. For a long-running job,
 pass ``watermark`` to bound the state to recent windows (late messages are
@@ -34,21 +40,71 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _window_start(ts: str, length: str) -> Column:
-    return F.window(ts, length).start
-
+MINUTE_KEYS = ["window_start", "window_end"]
+HOUR_CITY_KEYS = ["window_start", "city"]
 
-def event_counts_per_minute(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Messages and distinct orders per one-minute event-time window.
 
-    Distinct orders are kept exactly as the set of ids per window in state
-    (streaming aggregation has no exact distinct count)."""
+def minute_rows(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Decoded messages with an event time, tagged with their one-minute
+    event-time window [start, start + 1 minute)."""
     decoded = decode_order_messages(messages, keep=()).where(F.col("event_ts").isNotNull())
     if watermark:
         decoded = decoded.withWatermark("event_ts", watermark)
-    return decoded.groupBy(F.window("event_ts", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"), F.size(F.collect_set("order_id")).cast("bigint").alias("orders")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "orders")
+    w = F.window("event_ts", "1 minute")
+    return decoded.select(w.start.alias("window_start"), w.end.alias("window_end"), "order_id", "event_ts")
+
+
+def hourly_city_rows(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Valid, non-cancelled decoded messages tagged with their event hour and
+    normalised city."""
+    decoded = decode_order_messages(messages, keep=())
+    valid = decoded.where(valid_order_predicate() & (F.col("status") != "cancelled"))
+    if watermark:
+        valid = valid.withWatermark("event_ts", watermark)
+    return valid.select(
+        F.window("event_ts", "1 hour").start.alias("window_start"),
+        title_case_words(trim_spaces(F.col("city"))).alias("city"),
+        "order_id",
+        "amount",
+        "event_ts",
+    )
+
+
+def event_counts_per_minute(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Messages and distinct orders per one-minute event-time window, as one
+    aggregate (the definition the streaming job maintains incrementally)."""
+    return minute_rows(messages, watermark).groupBy(*MINUTE_KEYS).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+def distinct_pairs(rows: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """First occurrences of each (keys, id) pair with a non-NULL id. On a
+    stream this is a keyed deduplication: one small state entry per pair,
+    spread over state partitions by key, so no group's ids pile up in one
+    state row."""
+    return rows.where(F.col(id_col).isNotNull()).select(*keys, id_col).dropDuplicates([*keys, id_col])
+
+
+def start_new_id_log(rows: DataFrame, keys: list[str], id_col: str, target: str, checkpoint: str,
+                     trigger: str | None = "30 seconds") -> StreamingQuery:
+    """Maintain an exact running count of distinct ``id_col`` per ``keys``:
+    every micro-batch counts its newly seen pairs per key and stores those
+    counts under its batch id (replaced on replay). ``distinct_view`` sums
+    them."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new_ids")), target, batch_id)
+
+    writer = distinct_pairs(rows, keys, id_col).writeStream.outputMode("append").option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def distinct_view(spark: SparkSession, target: str, keys: list[str], name: str) -> DataFrame:
+    """Distinct ids per key from a ``start_new_id_log`` log."""
+    return spark.read.parquet(target).groupBy(*keys).agg(F.sum("_new_ids").cast("bigint").alias(name))
 
 
 def status_city_counts(messages: DataFrame) -> DataFrame:
@@ -60,17 +116,12 @@ def status_city_counts(messages: DataFrame) -> DataFrame:
 
 def hourly_city_revenue(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct orders and revenue per (event hour, normalised city) from
-    valid, non-cancelled orders."""
-    decoded = decode_order_messages(messages, keep=())
-    valid = decoded.where(valid_order_predicate() & (F.col("status") != "cancelled"))
-    if watermark:
-        valid = valid.withWatermark("event_ts", watermark)
-    return valid.groupBy(
-        F.window("event_ts", "1 hour").alias("w"), title_case_words(trim_spaces(F.col("city"))).alias("city")
-    ).agg(
-        F.size(F.collect_set("order_id")).cast("bigint").alias("orders"),
+    valid, non-cancelled orders, as one aggregate (the definition the
+    streaming job maintains incrementally)."""
+    return hourly_city_rows(messages, watermark).groupBy(*HOUR_CITY_KEYS).agg(
+        F.count_distinct("order_id").alias("orders"),
         F.sum("amount").cast("decimal(20,2)").alias("revenue"),
-    ).select(F.col("w.start").alias("window_start"), "city", "orders", "revenue")
+    )
 
 
 def high_value_orders(messages: DataFrame, threshold: int = 5000) -> DataFrame:
