@@ -188,7 +188,7 @@ def top_products_by_revenue(enriched: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("product_id", "times_ordered", "total_revenue", "avg_price", "revenue_rank")
 
 
-# Reference SQL (DuckDB dialect) over a ``raw_orders`` view, used to test the
+# Equivalent SQL (DuckDB dialect) over a ``raw_orders`` view, used to test the
 # marts above against an independent engine. Exact percentages are computed in
 # integers as in ``exact_pct``.
 _ENRICHED = f"({staging.INT_ORDERS_ENRICHED_SQL}) AS e"

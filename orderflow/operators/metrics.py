@@ -216,7 +216,7 @@ def data_profile(raw: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``raw_orders``, used to test the
+# Equivalent SQL (DuckDB dialect) over ``raw_orders``, used to test the
 # metrics above against an independent engine.
 
 

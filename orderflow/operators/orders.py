@@ -250,7 +250,7 @@ def weekday_hour_orders(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``raw_orders``, used to test the
+# Equivalent SQL (DuckDB dialect) over ``raw_orders``, used to test the
 # analytics above against an independent engine.
 _STG = f"({STG_ORDERS_SQL}) AS s"
 _ENRICHED = f"({INT_ORDERS_ENRICHED_SQL}) AS e"

@@ -220,7 +220,7 @@ def order_price_audit(stg: DataFrame, catalog: DataFrame, max_broadcast_rows: in
     ).where(F.size("issues") > 0)
 
 
-# Reference SQL (DuckDB dialect) over ``raw_orders`` and ``product_catalog``,
+# Equivalent SQL (DuckDB dialect) over ``raw_orders`` and ``product_catalog``,
 # used to test the checks above against an independent engine.
 _STG = f"({STG_ORDERS_SQL}) AS s"
 

@@ -155,7 +155,7 @@ def add_order_segment(df: DataFrame, amount: str = "amount_usd") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``raw_orders`` view, used to test the
+# Equivalent SQL (DuckDB dialect) over a ``raw_orders`` view, used to test the
 # models above against an independent engine.
 TITLE_CASE_CITY_SQL = (
     "array_to_string(list_transform("

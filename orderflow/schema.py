@@ -1,4 +1,4 @@
-"""Column contracts of the order stream and the tables built from it."""
+"""Column definitions of the order stream and the tables built from it."""
 
 from __future__ import annotations
 

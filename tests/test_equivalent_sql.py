@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running
+"""Every query that has equivalent SQL returns the same rows as DuckDB running
 that SQL over the same Parquet tables."""
 
 from __future__ import annotations
