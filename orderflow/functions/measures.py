@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def avg_as_double(total: Column, count: Column) -> Column:
     return total.cast("double") / F.nullif(count, F.lit(0))
 
 
+@cache
 def exact_pct(part: str, whole: str) -> Column:
     """``part * 100 / whole`` rounded half away from zero to 2 decimals,
     computed exactly in integers; NULL when ``whole`` is 0.

@@ -9,6 +9,8 @@ the aggregated rows (one per product), never on event-level rows.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,17 @@ FUNNEL_KEYS = ["order_date", "city", "payment_type", "value_bucket"]
 PRODUCT_KEYS = ["product_id", "product_name", "category"]
 
 
-def daily_revenue_measures() -> list:
-    return [
+@cache
+def daily_revenue_measures() -> tuple:
+    """The daily revenue mart's aggregates (built once and reused)."""
+    return (
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("user_id").alias("unique_customers"),
         F.sum("amount").cast("decimal(20,2)").alias("gross_revenue"),
         avg_as_double(F.sum("amount"), F.count(F.lit(1))).alias("avg_order_value"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         count_where(F.col("is_high_value")).alias("high_value_orders"),
-    ]
+    )
 
 
 def mart_daily_revenue(enriched: DataFrame) -> DataFrame:
@@ -44,20 +48,26 @@ def mart_daily_revenue(enriched: DataFrame) -> DataFrame:
 def mart_order_funnel(enriched: DataFrame) -> DataFrame:
     """Status counts, delivery and cancellation rates and net revenue per
     (order_date, city, payment_type, value_bucket), cancelled orders included."""
-    status_counts = [count_where(F.col("status") == s).alias(s) for s in ORDER_STATUSES]
-    agg = enriched.groupBy(*FUNNEL_KEYS).agg(
+    measures, rates = _funnel_expressions()
+    return enriched.groupBy(*FUNNEL_KEYS).agg(*measures).select(*rates)
+
+
+@cache
+def _funnel_expressions() -> tuple[tuple, tuple]:
+    measures = (
         F.count_distinct("order_id").alias("total_orders"),
-        *status_counts,
+        *[count_where(F.col("status") == s).alias(s) for s in ORDER_STATUSES],
         sum_where(F.col("is_successful"), F.col("amount")).cast("decimal(20,2)").alias("net_revenue"),
     )
-    return agg.select(
-        *FUNNEL_KEYS,
-        "total_orders",
-        *ORDER_STATUSES,
+    rates = (
+        *[F.col(c) for c in FUNNEL_KEYS],
+        F.col("total_orders"),
+        *[F.col(s) for s in ORDER_STATUSES],
         exact_pct("delivered", "total_orders").alias("delivery_rate_pct"),
         exact_pct("cancelled", "total_orders").alias("cancellation_rate_pct"),
-        "net_revenue",
+        F.col("net_revenue"),
     )
+    return measures, rates
 
 
 def revenue_rank(product_stats: DataFrame, split: bool = False) -> DataFrame:
@@ -94,16 +104,7 @@ def mart_top_products(enriched: DataFrame, split_ranks: bool = False) -> DataFra
     units and average, cancellations and rate, ranked by revenue overall and
     within its category. No row limit. ``split_ranks`` ranks in parallel
     pieces (see ``revenue_rank``)."""
-    ok = F.col("is_successful")
-    stats = enriched.groupBy(*PRODUCT_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        sum_where(ok, F.col("amount")).cast("decimal(20,2)").alias("total_revenue"),
-        sum_where(ok, F.col("quantity")).cast("bigint").alias("total_units_sold"),
-        avg_as_double(F.sum(F.when(ok, F.col("amount"))), F.count(F.when(ok, F.col("amount")))).alias(
-            "avg_order_value"
-        ),
-        count_where(F.col("status") == "cancelled").alias("cancelled_orders"),
-    )
+    stats = enriched.groupBy(*PRODUCT_KEYS).agg(*_product_measures())
     stats = stats.withColumn("cancellation_rate_pct", exact_pct("cancelled_orders", "total_orders"))
     return category_revenue_rank(revenue_rank(stats, split_ranks), split_ranks).select(
         *PRODUCT_KEYS,
@@ -118,6 +119,20 @@ def mart_top_products(enriched: DataFrame, split_ranks: bool = False) -> DataFra
     )
 
 
+@cache
+def _product_measures() -> tuple:
+    ok = F.col("is_successful")
+    return (
+        F.count_distinct("order_id").alias("total_orders"),
+        sum_where(ok, F.col("amount")).cast("decimal(20,2)").alias("total_revenue"),
+        sum_where(ok, F.col("quantity")).cast("bigint").alias("total_units_sold"),
+        avg_as_double(F.sum(F.when(ok, F.col("amount"))), F.count(F.when(ok, F.col("amount")))).alias(
+            "avg_order_value"
+        ),
+        count_where(F.col("status") == "cancelled").alias("cancelled_orders"),
+    )
+
+
 def sort_daily_revenue(mart: DataFrame) -> DataFrame:
     """Presentation order: newest date first, then highest revenue."""
     return mart.orderBy(F.desc("order_date"), F.desc("gross_revenue"), "city", "category")

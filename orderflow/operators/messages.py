@@ -8,7 +8,7 @@ for that member only, and money and time values that do not parse become NULL.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,11 +75,21 @@ def decode_order_messages(messages: DataFrame, keep: tuple[str, ...] = ("partiti
     The body is parsed once into a struct column and the fields are taken
     from it in a second projection, which Catalyst keeps separate because
     the parse is expensive, so each message is parsed exactly once."""
-    parsed = messages.select(*keep, parse_body(F.col("value")).alias("_body"))
-    decoded = parsed.select(*keep, *typed_fields(F.col("_body")))
-    return add_high_value_flag(decoded)
+    body, fields = _decoding_columns()
+    parsed = messages.select(*keep, body)
+    return parsed.select(*keep, *fields)
 
 
+@cache
+def _decoding_columns() -> tuple[Column, tuple[Column, ...]]:
+    """The parse and the typed fields plus flag, built once and reused."""
+    body = parse_body(F.col("value")).alias("_body")
+    fields = (*typed_fields(F.col("_body")), (F.col("_body.amount").try_cast(MONEY) > HIGH_VALUE_THRESHOLD)
+              .alias("is_high_value"))
+    return body, fields
+
+
+@cache
 def decoded_any_field() -> Column:
     """True when at least one of the 12 decoded fields is not NULL."""
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in EVENT_FIELDS])
@@ -119,6 +129,7 @@ def late_arrivals(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECO
     ).select("partition", "offset", "order_id", "event_ts", F.col("timestamp").alias("broker_ts"), lag.alias("lag_seconds"))
 
 
+@cache
 def over_limit_columns() -> Column:
     """Names of the text columns longer than the raw table allows, sorted;
     an empty array when the row fits. Lengths count characters."""
@@ -137,6 +148,7 @@ def conform_raw_orders(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fits, rejects
 
 
+@cache
 def stage_outcome() -> Column:
     """Where a decoded message ends up on its way to the staging model."""
     return (
@@ -154,6 +166,7 @@ def stage_loss_breakdown(messages: DataFrame) -> DataFrame:
     return decoded.groupBy(stage_outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+@cache
 def survivor_key() -> Column:
     """Order of preference among messages of one order id: earliest event
     time (NULL last), then earliest broker time, partition, offset."""

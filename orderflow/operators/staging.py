@@ -8,6 +8,8 @@ them and pushes their filters into the Parquet reader.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ ENRICHED_COLUMNS = [
     "value_bucket", "payment_type", "is_successful", "day_of_week",
 ]
 
+# Column expressions are immutable and not tied to a DataFrame, so the
+# builders below are evaluated once per process and reused by every plan.
+
 
+@cache
 def valid_order_predicate() -> Column:
     """A row is valid when it has an order id and an event time, a positive
     amount, and a stored status that is exactly one of the five lifecycle
@@ -48,32 +54,48 @@ def filter_valid_orders(raw: DataFrame) -> DataFrame:
     return raw.where(valid_order_predicate())
 
 
+@cache
+def cleaned_text_columns() -> dict[str, Column]:
+    """Trimmed names and categories; trimmed, lower-cased status and payment
+    method; trimmed city with each of its words capitalised."""
+    return {
+        "product_name": trim_spaces(F.col("product_name")),
+        "category": trim_spaces(F.col("category")),
+        "status": F.lower(trim_spaces(F.col("status"))),
+        "city": title_case_words(trim_spaces(F.col("city"))),
+        "payment_method": F.lower(trim_spaces(F.col("payment_method"))),
+    }
+
+
+@cache
+def date_part_columns(ts: str = "event_ts") -> dict[str, Column]:
+    """UTC calendar date and hour (0-23) of the event."""
+    return {"order_date": F.to_date(ts), "order_hour": F.hour(ts)}
+
+
 def normalize_order_text(df: DataFrame) -> DataFrame:
-    """Trim names and categories; trim and lower-case status and payment
-    method; trim the city and capitalise each of its words."""
-    return df.withColumns(
-        {
-            "product_name": trim_spaces(F.col("product_name")),
-            "category": trim_spaces(F.col("category")),
-            "status": F.lower(trim_spaces(F.col("status"))),
-            "city": title_case_words(trim_spaces(F.col("city"))),
-            "payment_method": F.lower(trim_spaces(F.col("payment_method"))),
-        }
-    )
+    return df.withColumns(cleaned_text_columns())
 
 
 def add_date_parts(df: DataFrame, ts: str = "event_ts") -> DataFrame:
-    """UTC calendar date and hour (0-23) of the event."""
-    return df.withColumns({"order_date": F.to_date(ts), "order_hour": F.hour(ts)})
+    return df.withColumns(date_part_columns(ts))
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
     """Staging model: valid raw rows, cleaned, with order date and hour.
 
-    One output row per kept input row; repeated rows are kept."""
-    return add_date_parts(normalize_order_text(filter_valid_orders(raw))).select(STAGED_COLUMNS)
+    One output row per kept input row; repeated rows are kept. Built as one
+    filter and one projection, so the plan stays a single scan stage."""
+    return raw.where(valid_order_predicate()).select(*_staged_projection())
+
+
+@cache
+def _staged_projection() -> tuple[Column, ...]:
+    derived = {**cleaned_text_columns(), **date_part_columns()}
+    return tuple(derived.get(c, F.col(c)).alias(c) for c in STAGED_COLUMNS)
 
 
+@cache
 def rejection_reason() -> Column:
     """The first staging check a raw row fails, or NULL if it passes."""
     return (
@@ -88,29 +110,56 @@ def rejected_raw_orders(raw: DataFrame) -> DataFrame:
     """Raw rows the staging model drops, each with the first reason it fails.
 
     Together with ``stg_orders`` this partitions the raw table."""
-    return raw.select(*RAW_COLUMNS, rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return raw.select(*RAW_COLUMNS, rejection_reason().alias("reason")).where("reason IS NOT NULL")
 
 
-def add_value_bucket(df: DataFrame) -> DataFrame:
+@cache
+def value_bucket() -> Column:
+    """Below 500 low, below 2000 mid, below 6000 high, otherwise premium."""
     bucket = None
     for bound, name in VALUE_BUCKETS:
         cond = F.col("amount") < bound
         bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
-    return df.withColumn("value_bucket", bucket.otherwise(TOP_VALUE_BUCKET))
+    return bucket.otherwise(TOP_VALUE_BUCKET)
 
 
-def add_payment_type(df: DataFrame) -> DataFrame:
-    """Map the cleaned payment method to a payment type, exact match."""
+@cache
+def payment_type() -> Column:
+    """The payment type of the cleaned payment method, exact match; anything
+    else, NULL included, is other."""
     mapping = None
     for method, kind in PAYMENT_TYPES.items():
         cond = F.col("payment_method") == method
         mapping = F.when(cond, kind) if mapping is None else mapping.when(cond, kind)
-    return df.withColumn("payment_type", mapping.otherwise("other"))
+    return mapping.otherwise("other")
 
 
-def flag_successful(df: DataFrame) -> DataFrame:
+@cache
+def is_successful() -> Column:
     """Every status but cancelled counts as a successful order; never NULL."""
-    return df.withColumn("is_successful", F.coalesce(F.col("status") != "cancelled", F.lit(False)))
+    return F.coalesce(F.col("status") != "cancelled", F.lit(False))
+
+
+@cache
+def enrichment_columns() -> dict[str, Column]:
+    return {
+        "value_bucket": value_bucket(),
+        "payment_type": payment_type(),
+        "is_successful": is_successful(),
+        "day_of_week": day_name_padded(F.col("event_ts")),
+    }
+
+
+def add_value_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("value_bucket", value_bucket())
+
+
+def add_payment_type(df: DataFrame) -> DataFrame:
+    return df.withColumn("payment_type", payment_type())
+
+
+def flag_successful(df: DataFrame) -> DataFrame:
+    return df.withColumn("is_successful", is_successful())
 
 
 def add_day_of_week(df: DataFrame) -> DataFrame:
@@ -119,9 +168,14 @@ def add_day_of_week(df: DataFrame) -> DataFrame:
 
 def int_orders_enriched(stg: DataFrame) -> DataFrame:
     """Enriched model: staged rows plus value bucket, payment type, success
-    flag and weekday name; one output row per staged row."""
-    enriched = add_day_of_week(flag_successful(add_payment_type(add_value_bucket(stg))))
-    return enriched.select(ENRICHED_COLUMNS)
+    flag and weekday name; one output row per staged row, one projection."""
+    return stg.select(*_enriched_projection())
+
+
+@cache
+def _enriched_projection() -> tuple[Column, ...]:
+    derived = enrichment_columns()
+    return tuple(derived.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS)
 
 
 def enriched_orders(raw: DataFrame) -> DataFrame:

@@ -392,15 +392,17 @@ def _live_with_distinct(spark: SparkSession, source_dir: str, job: str, rows, ke
     key (update log), the other the exact distinct order count per key
     (keyed deduplication); the result joins their current views."""
     live.use_rocksdb_state(spark)
-    sums = _run_stream(
-        lambda m, r: live.start_update_log(rows(m).groupBy(*keys).agg(*measures), f"{r}/log", f"{r}/checkpoint",
-                                           trigger=None),
-        spark, source_dir, f"{job}_sums",
-    )
-    ids = _run_stream(
-        lambda m, r: live.start_new_id_log(rows(m), keys, "order_id", f"{r}/log", f"{r}/checkpoint", trigger=None),
-        spark, source_dir, f"{job}_ids",
-    )
+    ensure_utc(spark)
+    sums, ids = new_run_dir(spark, f"{job}_sums"), new_run_dir(spark, f"{job}_ids")
+    topic = _topic_files(source_dir)
+    running = [
+        live.start_update_log(rows(read_order_stream(spark, path=topic)).groupBy(*keys).agg(*measures),
+                              f"{sums}/log", f"{sums}/checkpoint", trigger=None),
+        live.start_new_id_log(rows(read_order_stream(spark, path=topic)), keys, "order_id",
+                              f"{ids}/log", f"{ids}/checkpoint", trigger=None),
+    ]
+    for query in running:
+        query.awaitTermination()
     current = live.current_view(spark, f"{sums}/log", keys)
     distinct = live.distinct_view(spark, f"{ids}/log", keys, distinct_name)
     joined = join_null_safe(current, distinct, keys, "left")

@@ -19,10 +19,17 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return balance_splits(spark, spark.read.parquet(table_path(source_dir, name)))
+    path = table_path(source_dir, name)
+    return balance_splits(spark, spark.read.parquet(path), path)
 
 
-def balance_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
+# Input split counts already looked up, by path. Counting splits plans the
+# scan, so a session does it once per table; a table that later grows past
+# the task slots only keeps an unneeded spread, never a wrong result.
+_split_counts: dict[str, int] = {}
+
+
+def balance_splits(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer input splits than the session has task
     slots (a small table, or a file written as a single row group) over all
     slots, so row-level work before the first shuffle runs in parallel.
@@ -31,7 +38,12 @@ def balance_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
     however large the cluster. A large table already arrives in many splits
     and is returned unchanged, without an extra shuffle."""
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    splits = _split_counts.get(path) if path else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if path:
+            _split_counts[path] = splits
+    if splits < slots:
         return df.repartition(slots)
     return df
 
