@@ -364,7 +364,7 @@ def replay_safe_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
         spark, source_dir, "replay_safe_ingest",
     )
-    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS, "batch_id")
+    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
 def dedup_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:
