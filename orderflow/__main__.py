@@ -5,7 +5,7 @@
     python -m orderflow --list
 
 The job reads the tables of the source folder; its result is written as
-Parquet to ``--out`` (replacing it) or printed with ``--show``.
+Parquet to ``--out`` (which must not exist yet) or printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="orderflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("source", nargs="?", help="folder holding raw_orders, order_messages, product_catalog")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"orderflow-{args.job}", master=args.master)
     result = registry[args.job](spark, args.source)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 
