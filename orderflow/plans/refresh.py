@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import marts, orders, staging
+from orderflow.operators import marts, orders, quality, staging
 from orderflow.operators.ranking import join_null_safe
 from orderflow.sources.sinks import publish_view, replace_table
 
@@ -52,6 +52,17 @@ def refresh_models(spark: SparkSession, raw: DataFrame, database: str = MART_DAT
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
+def check_models(spark: SparkSession, database: str = MART_DATABASE) -> DataFrame:
+    """Run the declared quality rules on the published ``stg_orders`` view and
+    the mart tables of the last refresh, as a data team runs its tests right
+    after a build. Reading the stored marts (small tables) instead of
+    recomputing them keeps the run cheap at any raw-table size."""
+    models = {"stg_orders": spark.table("stg_orders")}
+    for name in MART_BUILDERS:
+        models[name] = spark.table(f"`{database}`.`{name}`")
+    return quality.run_quality_tests(models)
+
+
 def like_to_regex(pattern: str) -> str:
     """A SQL LIKE pattern as an anchored regular expression."""
     out = []

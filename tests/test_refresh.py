@@ -23,6 +23,12 @@ def test_refresh_is_repeatable_and_counts_models(spark, sf_small):
     counts = {r["table_name"]: r["row_count"] for r in refresh.mart_row_counts(spark, db).collect()}
     assert counts == {k: first[k] for k in ("mart_daily_revenue", "mart_order_funnel", "mart_top_products")}
     assert spark.table("stg_orders").count() == first["stg_orders"]
+    stored = {(r["model"], r["column_name"], r["rule"]): r["failures"] for r in refresh.check_models(spark, db).collect()}
+    assert len(stored) == 16
+    from orderflow.plans import jobs
+
+    inline = {(r["model"], r["column_name"], r["rule"]): r["failures"] for r in jobs.run_quality_tests(spark, sf_small).collect()}
+    assert stored == inline
 
 
 def test_like_pattern():
