@@ -186,7 +186,7 @@ def data_profile(raw: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     counts enter as one scalar subquery, so each input is scanned once."""
     from orderflow.operators.messages import decoded_any_field
 
-    null_cells = sum((F.col(c).isNull().cast("bigint") for c in RAW_COLUMNS), F.lit(0).cast("bigint"))
+    null_cells = F.expr(" + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in RAW_COLUMNS))
     msg_stats = decoded_messages.agg(
         F.struct(
             F.count(F.lit(1)).alias("messages"),

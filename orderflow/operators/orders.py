@@ -3,6 +3,8 @@ repeat behaviour and trends over the staged and enriched models."""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ STATE_COLUMNS = ["order_id", "status", "user_id", "product_id", "amount", "city"
                  "last_event_ts", "first_event_ts", "events"]
 
 
+@cache
 def _latest_key() -> Column:
     """Which row of an order is its latest: latest event time, then latest
     ingestion, then the later lifecycle status; the remaining fields only
