@@ -78,30 +78,35 @@ def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> Data
 
 
 def _rule_failures(model: str, df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """One row per rule of ``model``: (model, column_name, rule, failures)."""
-    fused = []
+    """One row per rule of ``model``: (model, column_name, rule, failures).
+
+    not-NULL and accepted-values rules are fused into one aggregate over the
+    model; each uniqueness rule is a scalar subquery over its own
+    ``groupBy``. Expressions are written as SQL text so each is handed to
+    the JVM in one call."""
+    fused = {}
     for column, rule in rules:
         if rule == NOT_NULL:
-            fused.append(count_where(F.col(column).isNull()))
+            fused[(column, rule)] = f"count_if(`{column}` IS NULL)"
         elif rule == ACCEPTED_VALUES:
-            outside = F.when(~F.col(column).isin(ACCEPTED[(model, column)]), F.col(column))
-            fused.append(F.count_distinct(outside))
-        else:
-            fused.append(None)
-    single = [c for c in fused if c is not None]
-    scalar_row = df.agg(*[c.alias(f"r{i}") for i, c in enumerate(single)])
+            accepted = ", ".join(f"'{v}'" for v in ACCEPTED[(model, column)])
+            fused[(column, rule)] = f"count(DISTINCT CASE WHEN `{column}` NOT IN ({accepted}) THEN `{column}` END)"
+    names = {key: f"r{i}" for i, key in enumerate(fused)}
+    scalar_row = df.selectExpr(*[f"{expr} AS {names[key]}" for key, expr in fused.items()]) if fused else None
     entries = []
-    k = 0
-    for (column, rule), agg in zip(rules, fused):
-        if agg is not None:
-            failures = F.col(f"r{k}")
-            k += 1
+    for column, rule in rules:
+        if (column, rule) in names:
+            entries.append(F.expr(
+                f"named_struct('column_name', '{column}', 'rule', '{rule}', "
+                f"'failures', CAST({names[(column, rule)]} AS BIGINT))"
+            ))
         else:
             failures = check_unique(df, column).agg(F.count(F.lit(1))).scalar()
-        entries.append(F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-                                failures.cast("bigint").alias("failures")))
-    return scalar_row.select(F.inline(F.array(*entries))).select(
-        F.lit(model).alias("model"), "column_name", "rule", "failures"
+            entries.append(F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                                    failures.cast("bigint").alias("failures")))
+    base = scalar_row if scalar_row is not None else df.sparkSession.range(1)
+    return base.select(F.inline(F.array(*entries))).selectExpr(
+        f"'{model}' AS model", "column_name", "rule", "failures"
     )
 
 
