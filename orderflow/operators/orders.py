@@ -253,6 +253,33 @@ def weekday_hour_orders(enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(enriched: DataFrame) -> DataFrame:
+    """Monthly cohorts: customers grouped by the month of their first
+    successful order, and for each later month how many of them ordered
+    again, as a share of the cohort.
+
+    Customer months are first reduced to one row per (customer, month), so
+    even a very active customer contributes at most one row per month to
+    the join with their cohort month and to the final count."""
+    active = (
+        enriched.where(F.col("is_successful") & F.col("user_id").isNotNull())
+        .select("user_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    tagged = active.join(cohorts, "user_id").withColumn(
+        "months_since_first", F.months_between("month", "cohort_month").cast("int")
+    )
+    counts = tagged.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where("months_since_first = 0").select(
+        "cohort_month", F.col("customers").alias("cohort_customers")
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "customers", "cohort_customers",
+        (F.col("customers") * F.lit(100.0) / F.col("cohort_customers")).alias("retention_pct"),
+    )
+
+
 # Equivalent SQL (DuckDB dialect) over ``raw_orders``, used to test the
 # analytics above against an independent engine.
 _STG = f"({STG_ORDERS_SQL}) AS s"
@@ -349,3 +376,17 @@ SELECT day_of_week, order_hour, CAST(count(DISTINCT order_id) AS BIGINT) AS orde
 FROM {_ENRICHED} GROUP BY day_of_week, order_hour
 """
 
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM {_ENRICHED} WHERE is_successful AND user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+counts AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since_first,
+         CAST(count(*) AS BIGINT) AS customers
+  FROM active AS a JOIN cohorts AS c ON a.user_id = c.user_id GROUP BY 1, 2)
+SELECT k.cohort_month, k.months_since_first, k.customers, z.customers AS cohort_customers,
+       k.customers * 100.0 / z.customers AS retention_pct
+FROM counts AS k JOIN counts AS z ON k.cohort_month = z.cohort_month AND z.months_since_first = 0
+"""

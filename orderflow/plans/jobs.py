@@ -451,3 +451,8 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn risk per customer as of the latest order date."""
     return outlook.churn_risk(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-order cohorts and the share of each still ordering in later months."""
+    return orders.customer_cohort_retention(staging.enriched_orders(_raw(spark, source_dir)))

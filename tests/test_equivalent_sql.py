@@ -48,6 +48,7 @@ PAIRS = [
     ("payment_method_adoption", orders.PAYMENT_METHOD_ADOPTION_SQL),
     ("city_growth", orders.CITY_GROWTH_SQL),
     ("weekday_hour_orders", orders.WEEKDAY_HOUR_ORDERS_SQL),
+    ("customer_cohort_retention", orders.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
