@@ -122,6 +122,29 @@ def status_transitions(stg: DataFrame) -> DataFrame:
     )
 
 
+def order_status_latency(stg: DataFrame) -> DataFrame:
+    """How long orders spend between consecutive lifecycle events: per
+    (from_status, to_status) step, the number of steps and the mean and
+    longest time between the two events, in hours. Events are an order's
+    distinct (status, event_ts) pairs in time and lifecycle order, as in
+    ``status_transitions``; an order's first event starts no step."""
+    events = (
+        stg.select("order_id", "status", "event_ts").distinct()
+        .withColumn("_rank", status_rank(F.col("status")))
+        .withColumn("_event", F.struct("status", "event_ts"))
+    )
+    stepped = previous_within_groups(
+        events, ["order_id"], [F.col("event_ts"), F.col("_rank")], lead=F.col("event_ts"),
+        value="_event", out_col="_previous",
+    ).where(F.col("_previous").isNotNull())
+    hours = (F.unix_micros("event_ts") - F.unix_micros(F.col("_previous.event_ts"))) / F.lit(3_600_000_000.0)
+    return stepped.groupBy(F.col("_previous.status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
 def order_fulfilment_times(stg: DataFrame) -> DataFrame:
     """Per order with both a placed and a delivered event: the earliest of
     each, hours between them, and the smallest city among the placed rows at
@@ -390,3 +413,16 @@ SELECT k.cohort_month, k.months_since_first, k.customers, z.customers AS cohort_
        k.customers * 100.0 / z.customers AS retention_pct
 FROM counts AS k JOIN counts AS z ON k.cohort_month = z.cohort_month AND z.months_since_first = 0
 """
+
+ORDER_STATUS_LATENCY_SQL = f"""
+SELECT from_status, status AS to_status, CAST(count(*) AS BIGINT) AS steps,
+       avg((epoch_us(event_ts) - epoch_us(prev_ts)) / 3600000000.0) AS avg_hours,
+       max((epoch_us(event_ts) - epoch_us(prev_ts)) / 3600000000.0) AS max_hours
+FROM (
+  SELECT order_id, status, event_ts,
+         lag(status) OVER w AS from_status, lag(event_ts) OVER w AS prev_ts
+  FROM (SELECT DISTINCT order_id, status, event_ts FROM {_STG}) AS d
+  WINDOW w AS (PARTITION BY order_id ORDER BY event_ts, {_RANK_SQL})) AS t
+WHERE prev_ts IS NOT NULL
+GROUP BY from_status, status
+"""

@@ -456,3 +456,8 @@ def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-order cohorts and the share of each still ordering in later months."""
     return orders.customer_cohort_retention(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def order_status_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps between consecutive order events with their mean and longest duration."""
+    return orders.order_status_latency(staging.stg_orders(_raw(spark, source_dir)))

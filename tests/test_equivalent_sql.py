@@ -49,6 +49,7 @@ PAIRS = [
     ("city_growth", orders.CITY_GROWTH_SQL),
     ("weekday_hour_orders", orders.WEEKDAY_HOUR_ORDERS_SQL),
     ("customer_cohort_retention", orders.CUSTOMER_COHORT_RETENTION_SQL),
+    ("order_status_latency", orders.ORDER_STATUS_LATENCY_SQL),
 ]
 
 
