@@ -48,7 +48,9 @@ def test_decoding_parses_each_body_once(spark, sf_tiny):
     assert plan.count("from_json(") == 1
 
 
-@pytest.mark.parametrize("name", ["order_segment_rank", "same_day_repeat_orders", "status_transitions"])
+@pytest.mark.parametrize(
+    "name", ["order_segment_rank", "same_day_repeat_orders", "status_transitions", "order_status_latency"]
+)
 def test_event_level_windows_are_partitioned(spark, sf_tiny, name):
     plan = _plan(getattr(jobs, name)(spark, sf_tiny))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
