@@ -14,12 +14,14 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.operators import marts, messages, metrics, orders, outlook, quality, staging
 from orderflow.operators.ranking import join_null_safe
 from orderflow.plans import refresh
-from orderflow.schema import RAW_COLUMNS
+from orderflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from orderflow.session import ensure_utc, new_run_dir
 from orderflow.sources.sinks import append_raw_orders
 from orderflow.sources.tables import (
@@ -337,6 +339,15 @@ def _topic_files(source_dir: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows a streaming job landed at ``path``; empty when the stream brought
+    no rows, so nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _run_stream(start, spark: SparkSession, source_dir: str, job: str):
     ensure_utc(spark)
     run = new_run_dir(spark, job)
@@ -352,7 +363,7 @@ def ingest_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda m, r: ingest.ingest_order_stream(m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None),
         spark, source_dir, "ingest_order_stream",
     )
-    return spark.read.parquet(f"{run}/raw_orders")
+    return _landed(spark, f"{run}/raw_orders", RAW_SCHEMA)
 
 
 def replay_safe_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,7 +375,8 @@ def replay_safe_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
         spark, source_dir, "replay_safe_ingest",
     )
-    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS, F.col("batch_id").cast("bigint"))
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return _landed(spark, f"{run}/raw_orders", schema).select(*RAW_COLUMNS, "batch_id")
 
 
 def dedup_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,16 +386,16 @@ def dedup_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda m, r: ingest.ingest_dedup_across_batches(m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None),
         spark, source_dir, "dedup_across_batches",
     )
-    return spark.read.parquet(f"{run}/raw_orders").select(*RAW_COLUMNS)
+    return _landed(spark, f"{run}/raw_orders", RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def _live(spark: SparkSession, source_dir: str, job: str, build, keys: list[str]) -> DataFrame:
     live.use_rocksdb_state(spark)
-    run = _run_stream(
-        lambda m, r: live.start_update_log(build(m), f"{r}/log", f"{r}/checkpoint", trigger=None),
-        spark, source_dir, job,
-    )
-    return live.current_view(spark, f"{run}/log", keys)
+    ensure_utc(spark)
+    run = new_run_dir(spark, job)
+    aggregate = build(read_order_stream(spark, path=_topic_files(source_dir)))
+    live.start_update_log(aggregate, f"{run}/log", f"{run}/checkpoint", trigger=None).awaitTermination()
+    return live.current_view(spark, f"{run}/log", keys, aggregate.schema)
 
 
 def _live_with_distinct(spark: SparkSession, source_dir: str, job: str, rows, keys: list[str],
@@ -395,16 +407,16 @@ def _live_with_distinct(spark: SparkSession, source_dir: str, job: str, rows, ke
     ensure_utc(spark)
     sums, ids = new_run_dir(spark, f"{job}_sums"), new_run_dir(spark, f"{job}_ids")
     topic = _topic_files(source_dir)
+    aggregate = rows(read_order_stream(spark, path=topic)).groupBy(*keys).agg(*measures)
+    tagged = rows(read_order_stream(spark, path=topic))
     running = [
-        live.start_update_log(rows(read_order_stream(spark, path=topic)).groupBy(*keys).agg(*measures),
-                              f"{sums}/log", f"{sums}/checkpoint", trigger=None),
-        live.start_new_id_log(rows(read_order_stream(spark, path=topic)), keys, "order_id",
-                              f"{ids}/log", f"{ids}/checkpoint", trigger=None),
+        live.start_update_log(aggregate, f"{sums}/log", f"{sums}/checkpoint", trigger=None),
+        live.start_new_id_log(tagged, keys, "order_id", f"{ids}/log", f"{ids}/checkpoint", trigger=None),
     ]
     for query in running:
         query.awaitTermination()
-    current = live.current_view(spark, f"{sums}/log", keys)
-    distinct = live.distinct_view(spark, f"{ids}/log", keys, distinct_name)
+    current = live.current_view(spark, f"{sums}/log", keys, aggregate.schema)
+    distinct = live.distinct_view(spark, f"{ids}/log", keys, distinct_name, tagged.select(*keys).schema)
     joined = join_null_safe(current, distinct, keys, "left")
     return joined.withColumn(distinct_name, F.coalesce(F.col(distinct_name), F.lit(0).cast("bigint")))
 
@@ -433,11 +445,11 @@ def stream_hourly_city_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _run_stream(
-        lambda m, r: live.start_alerts(live.high_value_orders(m), f"{r}/alerts", f"{r}/checkpoint", trigger=None),
-        spark, source_dir, "stream_high_value_orders",
-    )
-    return spark.read.parquet(f"{run}/alerts")
+    ensure_utc(spark)
+    run = new_run_dir(spark, "stream_high_value_orders")
+    alerts = live.high_value_orders(read_order_stream(spark, path=_topic_files(source_dir)))
+    live.start_alerts(alerts, f"{run}/alerts", f"{run}/checkpoint", trigger=None).awaitTermination()
+    return _landed(spark, f"{run}/alerts", alerts.schema)
 
 
 # --- outlook -------------------------------------------------------------------

@@ -21,8 +21,10 @@ then dropped).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.text import title_case_words, trim_spaces
@@ -102,9 +104,22 @@ def start_new_id_log(rows: DataFrame, keys: list[str], id_col: str, target: str,
     return writer.start()
 
 
-def distinct_view(spark: SparkSession, target: str, keys: list[str], name: str) -> DataFrame:
-    """Distinct ids per key from a ``start_new_id_log`` log."""
-    return spark.read.parquet(target).groupBy(*keys).agg(F.sum("_new_ids").cast("bigint").alias(name))
+def distinct_view(spark: SparkSession, target: str, keys: list[str], name: str,
+                  key_schema: T.StructType | None = None) -> DataFrame:
+    """Distinct ids per key from a ``start_new_id_log`` log; empty (with
+    ``key_schema`` plus the count) when no batch has written yet."""
+    log = _read_log(spark, target)
+    if log is None:
+        fields = [*(key_schema.fields if key_schema else []), T.StructField(name, T.LongType())]
+        return spark.createDataFrame([], T.StructType(fields))
+    return log.groupBy(*keys).agg(F.sum("_new_ids").cast("bigint").alias(name))
+
+
+def _read_log(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:  # no batch has written to the log yet
+        return None
 
 
 def status_city_counts(messages: DataFrame) -> DataFrame:
@@ -143,10 +158,13 @@ def start_update_log(aggregate: DataFrame, target: str, checkpoint: str, trigger
     return writer.start()
 
 
-def current_view(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+def current_view(spark: SparkSession, target: str, keys: list[str],
+                 schema: T.StructType | None = None) -> DataFrame:
     """The newest row of every group in an update log. Groups with NULL keys
-    are groups too."""
-    log = spark.read.parquet(target)
+    are groups too. Empty, with ``schema``, when no batch has written yet."""
+    log = _read_log(spark, target)
+    if log is None:
+        return spark.createDataFrame([], schema or T.StructType([]))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -110,6 +110,20 @@ def test_ingest_laws_on_topic(spark, sf_small):
         assert r["n"] <= carried[r["order_id"]]
 
 
+def test_empty_topic_gives_empty_results(spark):
+    folder = tempfile.mkdtemp(prefix="empty-topic-")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{folder}/order_messages.parquet")
+    for name, columns in [
+        ("ingest_order_stream", 14),
+        ("replay_safe_ingest", 15),
+        ("stream_status_city_counts", 3),
+        ("stream_event_counts_per_minute", 4),
+        ("stream_high_value_orders", 8),
+    ]:
+        df = getattr(jobs, name)(spark, folder)
+        assert df.count() == 0 and len(df.columns) == columns, name
+
+
 def _same(a, b):
     assert a.exceptAll(b.select(a.columns)).count() == 0
     assert b.select(a.columns).exceptAll(a).count() == 0
