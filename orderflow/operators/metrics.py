@@ -46,6 +46,12 @@ def status_breakdown(raw: DataFrame) -> DataFrame:
     )
 
 
+def sort_status_breakdown(breakdown: DataFrame) -> DataFrame:
+    """Presentation order of the status breakdown: most rows first, ties by
+    status with NULL last."""
+    return breakdown.orderBy(F.desc("rows"), F.asc_nulls_last("status"))
+
+
 def top_cities(raw: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` stored city values with most rows, ties broken by city."""
     counts = raw.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
