@@ -70,43 +70,26 @@ def _funnel_expressions() -> tuple[tuple, tuple]:
     return measures, rates
 
 
-def revenue_rank(product_stats: DataFrame, split: bool = False) -> DataFrame:
+def revenue_rank(product_stats: DataFrame) -> DataFrame:
     """Rank by revenue, descending, over all rows; ties share a rank and
-    leave a gap.
-
-    The input is one row per product, a list bounded by the product
-    catalogue rather than by the event volume, so one sorted partition is
-    the cheapest plan. ``split=True`` ranks in parallel pieces by revenue
-    instead (``sequence_within_groups``), for product lists too long for
-    one task."""
-    if split:
-        return sequence_within_groups(
-            product_stats, [], [F.desc("total_revenue")], -F.col("total_revenue"), "revenue_rank", ties=True
-        )
-    return product_stats.withColumn(
-        "revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))).cast("bigint")
-    )
+    leave a gap."""
+    return sequence_within_groups(product_stats, [], [F.desc("total_revenue")], "revenue_rank", ties=True)
 
 
-def category_revenue_rank(product_stats: DataFrame, split: bool = False) -> DataFrame:
+def category_revenue_rank(product_stats: DataFrame) -> DataFrame:
     """The same rank within each category (NULL category is one category)."""
-    if split:
-        return sequence_within_groups(
-            product_stats, ["category"], [F.desc("total_revenue")], -F.col("total_revenue"),
-            "category_revenue_rank", ties=True,
-        )
-    w = Window.partitionBy("category").orderBy(F.desc("total_revenue"))
-    return product_stats.withColumn("category_revenue_rank", F.rank().over(w).cast("bigint"))
+    return sequence_within_groups(
+        product_stats, ["category"], [F.desc("total_revenue")], "category_revenue_rank", ties=True
+    )
 
 
-def mart_top_products(enriched: DataFrame, split_ranks: bool = False) -> DataFrame:
+def mart_top_products(enriched: DataFrame) -> DataFrame:
     """Per (product_id, product_name, category): orders, successful revenue,
     units and average, cancellations and rate, ranked by revenue overall and
-    within its category. No row limit. ``split_ranks`` ranks in parallel
-    pieces (see ``revenue_rank``)."""
+    within its category. No row limit."""
     stats = enriched.groupBy(*PRODUCT_KEYS).agg(*_product_measures())
     stats = stats.withColumn("cancellation_rate_pct", exact_pct("cancelled_orders", "total_orders"))
-    return category_revenue_rank(revenue_rank(stats, split_ranks), split_ranks).select(
+    return category_revenue_rank(revenue_rank(stats)).select(
         *PRODUCT_KEYS,
         "total_orders",
         "total_revenue",

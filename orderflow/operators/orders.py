@@ -113,7 +113,6 @@ def status_transitions(stg: DataFrame) -> DataFrame:
         events,
         ["order_id"],
         [F.col("event_ts"), F.col("_rank")],
-        lead=F.col("event_ts"),
         value="status",
         out_col="from_status",
     )
@@ -134,7 +133,7 @@ def order_status_latency(stg: DataFrame) -> DataFrame:
         .withColumn("_event", F.struct("status", "event_ts"))
     )
     stepped = previous_within_groups(
-        events, ["order_id"], [F.col("event_ts"), F.col("_rank")], lead=F.col("event_ts"),
+        events, ["order_id"], [F.col("event_ts"), F.col("_rank")],
         value="_event", out_col="_previous",
     ).where(F.col("_previous").isNotNull())
     hours = (F.unix_micros("event_ts") - F.unix_micros(F.col("_previous.event_ts"))) / F.lit(3_600_000_000.0)
@@ -180,7 +179,6 @@ def same_day_repeat_orders(enriched: DataFrame) -> DataFrame:
         orders,
         ["user_id", "order_date"],
         [F.col("first_event_ts"), F.col("order_id")],
-        lead=F.col("first_event_ts"),
         out_col="order_seq",
     )
     return numbered.select(
@@ -198,7 +196,6 @@ def order_segment_rank(minimal: DataFrame) -> DataFrame:
         segmented,
         ["order_date"],
         [F.desc_nulls_first("amount_usd"), F.asc("order_id"), F.asc_nulls_first("status_clean")],
-        lead=-F.col("amount_usd"),
         out_col="daily_rank",
     )
     return ranked.select("order_id", "amount_usd", "status_clean", "order_segment", "order_date", "daily_rank")

@@ -1,11 +1,10 @@
-"""Row numbering within groups that stays parallel when one group is huge.
-
-``row_number() over (partition by g order by o)`` sends every row of a group
-to one task. When a single group holds a large share of all rows (a busy day,
-a very active customer) that task sorts it alone. ``sequence_within_groups``
-splits each oversized group into pieces by quantiles of its leading sort key,
-numbers the rows of every piece in parallel, and adds the row count of the
-group's earlier pieces. The result equals the plain window's, row for row.
+"""Numbering and looking back within groups, parallel whatever the groups' size.
+
+``row_number() over (partition by g order by o)`` sends every row of a group to
+one task. Here the rows are range-partitioned once by group and order, so a large
+group spreads over many partitions. Each partition works on its own rows, and what
+it needs from earlier ones (how many rows of a group they hold, or their last row)
+comes from a table with one row per partition. Results equal the plain windows'.
 """
 
 from __future__ import annotations
@@ -17,123 +16,104 @@ from pyspark.sql import functions as F
 
 from orderflow.session import shared_work_dir
 
+_IN_PIECE = (1 << 33) - 1
 
-def assign_pieces(
-    df: DataFrame,
-    group_cols: list[str],
-    lead: Column,
-    rows_per_piece: int = 1_000_000,
-    max_pieces: int = 256,
-) -> DataFrame:
-    """Add ``_piece`` (0, 1, ...) and ``_hot`` to every row.
-
-    Groups of at most ``rows_per_piece`` rows are one piece, 0. Larger groups
-    are cut at up to ``max_pieces - 1`` approximate quantiles of ``lead``, so
-    pieces follow ``lead`` ascending (NULLs first, in piece 0) and rows with
-    equal ``lead`` share a piece. Only the oversized groups' cut points are
-    joined back; adaptive execution broadcasts that small table.
-
-    The input is read by several branches (group sizes, cut points, the rows
-    themselves), so it is first checkpointed to the shared checkpoint folder:
-    it is computed once and later branches, and any recomputation after a
-    lost executor, read the written copy.
-    """
+
+def sort_in_pieces(df: DataFrame, order_cols: list[Column]) -> DataFrame:
+    """Sort all rows over the partitions, adding ``_piece`` (the partition) and
+    ``_at`` (the position in it, from 0).
+
+    Rows with equal keys share a piece. The sorted rows are checkpointed to the
+    shared folder, so that every later branch sees the same pieces."""
     shared_work_dir(df.sparkSession)
-    keyed = df.checkpoint(eager=True).withColumn("_lead", lead)
-    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > rows_per_piece).select(*group_cols)
-    fractions = [i / max_pieces for i in range(1, max_pieces)]
-    hot_rows = join_null_safe(keyed, hot, group_cols, "left_semi")
-    cuts = hot_rows.groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx("_lead", fractions, 10 * max_pieces)).alias("_cuts")
+    placed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint()
+    number = F.monotonically_increasing_id()  # the partition from bit 33 up, the position below
+    return placed.withColumn("_id", number).select(
+        *placed.columns,
+        F.shiftright("_id", 33).cast("int").alias("_piece"),
+        F.col("_id").bitwiseAND(_IN_PIECE).alias("_at"),
     )
-    with_cuts = join_null_safe(keyed, cuts, group_cols, "left")
-    below = F.size(F.filter("_cuts", lambda b: b < F.col("_lead")))
-    return (
-        with_cuts.withColumn("_piece", F.coalesce(below, F.lit(0)))
-        .withColumn("_hot", F.col("_cuts").isNotNull())
-        .drop("_cuts", "_lead")
+
+
+def number_rows(df: DataFrame, order_cols: list[Column], out_col: str) -> DataFrame:
+    """Add ``out_col`` = 0, 1, 2, ... over all rows in ``order_cols``, and
+    ``_rows``, the number of all rows."""
+    placed = sort_in_pieces(df, order_cols)
+    sizes = placed.groupBy("_piece").agg(F.count("*").alias("_n"))
+    offsets = sizes.select(
+        F.col("_piece").alias("_of"),
+        (F.sum("_n").over(Window.orderBy("_piece")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy()).alias("_rows"),
     )
+    joined = placed.join(F.broadcast(offsets), F.col("_piece") == F.col("_of"))  # a row per partition
+    return joined.withColumn(out_col, F.col("_before") + F.col("_at")).drop("_piece", "_at", "_of", "_before")
 
 
 def sequence_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column],
-    lead: Column,
-    out_col: str,
-    rows_per_piece: int = 1_000_000,
-    max_pieces: int = 256,
-    ties: bool = False,
+    df: DataFrame, group_cols: list[str], order_cols: list[Column], out_col: str, ties: bool = False
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... numbering each group's rows in ``order_cols``.
 
-    ``lead`` must be an expression whose ascending order (NULLs first) agrees
-    with the first key of ``order_cols``: e.g. ``-amount`` for ``amount``
-    descending with NULLs first. The numbering is exact whatever the error of
-    the quantiles that cut oversized groups (see ``assign_pieces``). With
-    ``ties=True`` it is ``rank()`` instead of ``row_number()``: tied rows
-    share the lowest position and leave a gap, which stays exact because tied
-    rows always fall in the same piece. With no ``group_cols`` the whole
-    frame is one group, still numbered in parallel pieces when it is large.
-    """
-    whole = not group_cols
-    if whole:
-        df, group_cols = df.withColumn("_all", F.lit(0)), ["_all"]
-    pieced = assign_pieces(df, group_cols, lead, rows_per_piece, max_pieces)
-    position = F.rank() if ties else F.row_number()
-    local = position.over(Window.partitionBy(*group_cols, "_piece").orderBy(*order_cols))
-    numbered = pieced.withColumn("_local", local)
-
-    # Rows in earlier pieces of the same group; only oversized groups have
-    # more than one piece, so this table stays small.
-    piece_rows = pieced.where("_hot").groupBy(*group_cols, "_piece").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        piece_rows.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .where(F.col("_piece") > 0)
-        .drop("_n")
+    With ``ties`` it is ``rank()`` instead of ``row_number()``. With no
+    ``group_cols`` all rows are one group; a null key is a group of its own."""
+    placed = sort_in_pieces(df, [*map(F.asc_nulls_first, group_cols), *order_cols])
+    own = Window.partitionBy(*group_cols, "_piece")
+    local = placed.withColumn("_local", F.row_number().over(own.orderBy("_at")))
+    # A group that goes on in the next piece ends this one, so the last row's
+    # number is how many of the group's rows the piece has.
+    ends = local.groupBy("_piece").agg(F.max_by(F.struct(*group_cols, "_local"), "_at").alias("_last"))
+    so_far = Window.partitionBy(*[f"_last.{c}" for c in group_cols]).orderBy("_piece")
+    carried = (
+        ends.withColumn("_next", F.lead("_piece").over(Window.orderBy("_piece")))
+        .withColumn("_before", F.sum("_last._local").over(so_far))
+        .select("_next", "_before", *[F.col(f"_last.{c}").alias(f"_of_{c}") for c in group_cols])
     )
-    joined = join_null_safe(numbered, offsets, group_cols + ["_piece"], "left")
-    result = joined.withColumn(out_col, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint")).drop(
-        "_piece", "_hot", "_local", "_offset"
+    if ties:
+        local = local.withColumn("_local", F.rank().over(own.orderBy(*order_cols)))
+    match = reduce(
+        lambda a, c: a & F.col(c).eqNullSafe(F.col(f"_of_{c}")), group_cols, F.col("_piece") == F.col("_next")
+    )
+    number = F.col("_local") + F.coalesce("_before", F.lit(0))
+    return (
+        local.join(F.broadcast(carried), match, "left")
+        .withColumn(out_col, number.cast("bigint"))
+        .drop("_piece", "_at", "_local", "_next", "_before", *[f"_of_{c}" for c in group_cols])
     )
-    return result.drop("_all") if whole else result
 
 
 def previous_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column],
-    lead: Column,
-    value: str,
-    out_col: str,
-    rows_per_piece: int = 1_000_000,
-    max_pieces: int = 256,
+    df: DataFrame, group_cols: list[str], order_cols: list[Column], value: str, out_col: str
 ) -> DataFrame:
-    """Add ``out_col`` = ``value`` of the previous row of the group in
-    ``order_cols`` (NULL for a group's first row), like ``lag``, without
-    sending an oversized group to one task. The first row of a later piece
-    takes the last value of the nearest earlier non-empty piece.
-    """
-    pieced = assign_pieces(df, group_cols, lead, rows_per_piece, max_pieces)
-    w = Window.partitionBy(*group_cols, "_piece").orderBy(*order_cols)
-    lagged = pieced.withColumn("_prev", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
-
-    # Last value of each piece of an oversized group, carried to the next piece.
-    order_key = F.struct(*[c for c in order_cols])
-    last_of_piece = (
-        pieced.where("_hot")
-        .groupBy(*group_cols, "_piece")
-        .agg(F.max_by(F.col(value), order_key).alias("_last"))
+    """Add ``out_col`` = ``value`` of the group's previous row in ``order_cols``,
+    null for its first, like ``lag``."""
+    placed = sort_in_pieces(df, [*map(F.asc_nulls_first, group_cols), *order_cols])
+    row = F.struct(*group_cols, F.col(value).alias("_value"))
+    ends = placed.groupBy("_piece").agg(F.max_by(row, "_at").alias("_carried"))
+    carried = ends.select(F.lead("_piece").over(Window.orderBy("_piece")).alias("_next"), "_carried")
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_piece").orderBy("_at")), F.col("_carried"))
+    same = reduce(lambda a, c: a & F.col(c).eqNullSafe(F.col(f"_before.{c}")), group_cols, F.lit(True))
+    return (
+        placed.join(F.broadcast(carried), (F.col("_piece") == F.col("_next")) & (F.col("_at") == 0), "left")
+        .withColumn("_before", before)
+        .withColumn(out_col, F.when(same, F.col("_before._value")))
+        .drop("_piece", "_at", "_next", "_carried", "_before")
+    )
+
+
+def fill_forward(df: DataFrame, order_cols: list[Column], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the last non-null ``value`` up to each row in ``order_cols``."""
+    placed = sort_in_pieces(df, order_cols)
+    ends = placed.where(F.col(value).isNotNull()).groupBy("_piece").agg(F.max_by(value, "_at").alias("_last"))
+    pieces = placed.groupBy("_piece").agg(F.count("*").alias("_n")).join(ends, "_piece", "left")
+    earlier = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(F.col("_piece").alias("_of"), F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = F.last(value, ignorenulls=True).over(Window.partitionBy("_piece").orderBy("_at"))
+    return (
+        placed.withColumn(out_col, so_far)
+        .join(F.broadcast(carried), F.col("_piece") == F.col("_of"))
+        .withColumn(out_col, F.coalesce(out_col, "_carried"))
+        .drop("_piece", "_at", "_of", "_carried")
     )
-    nxt = Window.partitionBy(*group_cols).orderBy("_piece")
-    carried = last_of_piece.select(
-        *group_cols, F.lead("_piece").over(nxt).alias("_piece"), F.col("_last").alias("_carry")
-    ).where(F.col("_piece").isNotNull())
-    joined = join_null_safe(lagged, carried, group_cols + ["_piece"], "left")
-    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    return joined.withColumn(out_col, prev).drop("_piece", "_hot", "_prev", "_pos", "_carry")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:

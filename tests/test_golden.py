@@ -116,10 +116,3 @@ def test_empty_raw_table(spark):
 
     stats = metrics.raw_table_stats(empty).first()
     assert (stats["total_rows"], stats["latest_ingested_at"]) == (0, None)
-
-
-def test_split_ranks_equal_window_ranks(spark, odd_dir):
-    enriched = staging.enriched_orders(spark.read.parquet(f"{odd_dir}/raw_orders.parquet"))
-    plain = marts.mart_top_products(enriched)
-    split = marts.mart_top_products(enriched, split_ranks=True)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0

@@ -1,5 +1,4 @@
-"""The skew-safe numbering helpers equal the plain window functions, also
-when every group is cut into several pieces."""
+"""Numbering and looking back over range partitions equal the plain windows."""
 
 from __future__ import annotations
 
@@ -10,49 +9,55 @@ from pyspark.sql import functions as F
 from orderflow.operators import ranking, staging
 
 
-@pytest.mark.parametrize("rows_per_piece", [1, 40, 10**9])
-def test_sequence_equals_row_number(spark, odd_dir, rows_per_piece):
-    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
-    minimal = staging.stg_orders_minimal(raw)
-    order = [F.desc_nulls_first("amount_usd"), F.asc("order_id"), F.asc_nulls_first("status_clean")]
-    got = ranking.sequence_within_groups(minimal, ["order_date"], order, -F.col("amount_usd"), "r",
-                                         rows_per_piece=rows_per_piece, max_pieces=16)
-    want = minimal.withColumn("r", F.row_number().over(Window.partitionBy("order_date").orderBy(*order)))
-    cols = ["order_id", "amount_usd", "status_clean", "order_date", "r"]
-    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
-    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
-
-
-@pytest.mark.parametrize("rows_per_piece", [1, 10**9])
-def test_previous_equals_lag(spark, odd_dir, rows_per_piece):
-    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
-    events = staging.stg_orders(raw).select("order_id", "status", "event_ts").distinct()
-    got = ranking.previous_within_groups(events, ["order_id"], [F.col("event_ts"), F.col("status")],
-                                         F.col("event_ts"), "status", "prev", rows_per_piece=rows_per_piece,
-                                         max_pieces=4)
-    want = events.withColumn("prev", F.lag("status").over(Window.partitionBy("order_id").orderBy("event_ts", "status")))
+def same_rows(got, want):
     assert got.exceptAll(want.select(got.columns)).count() == 0
     assert got.count() == want.count()
 
 
-def test_hot_group_is_split(spark):
-    # Made-up rows: one group holds almost everything.
-    rows = [("hot", i % 97, i) for i in range(5000)] + [("cold", i, i) for i in range(5)]
-    df = spark.createDataFrame(rows, "g string, v long, id long")
-    pieced = ranking.assign_pieces(df, ["g"], F.col("v"), rows_per_piece=500, max_pieces=16)
-    pieces = {r["g"]: r["n"] for r in pieced.groupBy("g").agg(F.count_distinct("_piece").alias("n")).collect()}
-    assert pieces["cold"] == 1 and pieces["hot"] > 4
-
-
-@pytest.mark.parametrize("rows_per_piece", [3, 10**9])
-def test_rank_with_ties_equals_rank(spark, rows_per_piece):
-    # Made-up revenues with many ties, some groups large enough to be cut.
-    rows = [(f"c{i % 3}" if i % 11 else None, float((i * 7) % 13), i) for i in range(400)]
-    df = spark.createDataFrame(rows, "g string, v double, id long")
-    for groups in ([], ["g"]):
-        got = ranking.sequence_within_groups(df, groups, [F.desc("v")], -F.col("v"), "r",
-                                             rows_per_piece=rows_per_piece, max_pieces=8, ties=True)
-        w = Window.partitionBy(*groups).orderBy(F.desc("v")) if groups else Window.orderBy(F.desc("v"))
-        want = df.withColumn("r", F.rank().over(w).cast("bigint"))
-        assert got.exceptAll(want.select(got.columns)).count() == 0
-        assert got.count() == want.count()
+@pytest.fixture(scope="module")
+def grouped(spark):
+    # Made-up rows: one group holds almost all, one key is null, many values tie.
+    rows = [("hot" if i % 50 else None if i % 100 else "cold", float((i * 7) % 131), i) for i in range(6000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep tiny pieces apart
+    yield spark.createDataFrame(rows, "g string, v double, id long").repartition(7)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_sequence_equals_row_number(spark, odd_dir):
+    minimal = staging.stg_orders_minimal(spark.read.parquet(f"{odd_dir}/raw_orders.parquet"))
+    order = [F.desc_nulls_first("amount_usd"), F.asc("order_id"), F.asc_nulls_first("status_clean")]
+    got = ranking.sequence_within_groups(minimal, ["order_date"], order, "r")
+    want = minimal.withColumn("r", F.row_number().over(Window.partitionBy("order_date").orderBy(*order)))
+    same_rows(got.select("order_id", "amount_usd", "status_clean", "order_date", "r"), want)
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_hot_group_is_numbered_over_several_pieces(grouped, groups):
+    pieces = ranking.sort_in_pieces(grouped, [*map(F.asc, groups), F.asc("id")])
+    assert pieces.where("g = 'hot'").select("_piece").distinct().count() > 2
+    got = ranking.sequence_within_groups(grouped, groups, [F.asc("id")], "r")
+    window = Window.partitionBy(*groups).orderBy("id")
+    same_rows(got, grouped.withColumn("r", F.row_number().over(window)))
+    ranked = ranking.sequence_within_groups(grouped, groups, [F.desc("v")], "r", ties=True)
+    window = Window.partitionBy(*groups).orderBy(F.desc("v"))
+    same_rows(ranked, grouped.withColumn("r", F.rank().over(window)))
+
+
+def test_previous_equals_lag(grouped):
+    got = ranking.previous_within_groups(grouped, ["g"], [F.asc("id")], "v", "prev")
+    same_rows(got, grouped.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("id"))))
+
+
+def test_number_rows_and_fill_forward_span_pieces(grouped):
+    got = ranking.number_rows(grouped, [F.asc("id")], "n")
+    assert got.where("n != id or _rows != 6000").count() == 0
+    sparse = grouped.withColumn("mark", F.when(F.col("id") % 2500 == 10, F.col("id")))
+    filled = ranking.fill_forward(sparse, [F.asc("id")], "mark", "last_mark")
+    window = Window.orderBy("id")
+    same_rows(filled, sparse.withColumn("last_mark", F.last("mark", ignorenulls=True).over(window)))
+
+
+def test_no_rows(grouped):
+    empty = grouped.limit(0)
+    assert ranking.sequence_within_groups(empty, ["g"], [F.asc("id")], "r").count() == 0
+    assert ranking.number_rows(empty, [F.asc("id")], "n").count() == 0
