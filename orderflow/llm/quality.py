@@ -98,7 +98,7 @@ def group_ranges(measured: DataFrame, groups: tuple[str, str], min_texts: int =
         F.count("*").alias("texts"),
         *[F.kll_sketch_agg_double(F.expr(f"double(if(n_words > 0, {x}, 0))")).alias(m) for m, x in MEASURES.items()],
     )
-    merged = lambda: [F.kll_merge_agg_double(m).alias(f"wide_{m}") for m in MEASURES]
+    merged = lambda: [F.kll_merge_agg_double(m).alias(f"wide_{m}") for m in MEASURES]
     by_lang = own.groupBy(F.col(lang).alias("_lang")).agg(F.sum("texts").alias("wide_texts"), *merged())
     overall = own.agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     joined = own.join(by_lang, F.col(lang).eqNullSafe(F.col("_lang"))).join(F.broadcast(overall))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import contamination, packing, quality, sharding, toxicity, urls
+from orderflow.llm import contamination, jaccard, packing, passages, pii, quality, scoring, sharding, toxicity, urls
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -45,7 +45,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
     starts = F.filter("hits", lambda _, i: i % 2 == 0)
     ends = F.filter("hits", lambda _, i: i % 2 == 1)
-    total = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    total = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a + b)
     return found.select(
         "doc_id",
         "n_words",
@@ -85,3 +85,33 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens dealt into sequences of 2048."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_texts(_table(spark, folder, "documents"), path)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document."""
+    documents = _table(spark, folder, "documents")
+    found = pii.find_personal_data(documents, pii.learn_tagger(documents), keep=["doc_id"])
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s.startswith(f"{kind}:"))).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(F.concat_ws(",", "base_spans"), 256).alias("base_sha256"),
+        F.concat_ws(",", "spans").alias("spans"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by an 85 % overlap of their four-word shingles."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"), size=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, by word pairs of six sevenths of all documents."""
+    documents = _table(spark, folder, "documents").withColumn("training", _fold(7) != 2)
+    scored = scoring.score_texts(documents, "training")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
