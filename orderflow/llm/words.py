@@ -121,7 +121,7 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < length:
         made = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
-            table = np.full(length + SLICE_BYTES, base, np.uint64)
+            table = np.full(max(length, SLICE_BYTES + SLICE_BYTES // 4), base, np.uint64)
             table[0] = 1
             made.append(np.cumprod(table))
         _powers = (made[0], made[1])
