@@ -75,8 +75,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of each document, learnt from three quarters of the labels."""
     documents = _table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
     training = documents.where(~F.col("held_out"))
-    labelled = training.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.learn_toxicity(labelled, training)
+    model = toxicity.learn_toxicity(training, _table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(documents, model, keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -44,15 +44,20 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])[first])
 
 
-def sample_features(df: DataFrame, rows: int, text: str = "text", key: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
-    """The word buckets of at most ``rows`` texts, chosen by a hash of their key."""
+def sample_features(
+    df: DataFrame, keys: DataFrame, rows: int, text: str = "text", key: str = "doc_id"
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word buckets of the texts of at most ``rows`` of the ``keys``, chosen by a hash.
+
+    Only keys are sorted; the chosen ones are sent to where the texts are."""
 
     def compute(batch: pa.RecordBatch) -> dict[str, object]:
         buckets, first = _buckets(batch.column(text))
         return {"buckets": pa.ListArray.from_arrays(first.astype(np.int32), buckets.astype(np.int32))}
 
-    chosen = df.select(key, text).orderBy(F.xxhash64(F.col(key), F.lit("sample")), key).limit(rows)
-    table = add_text_columns(chosen, compute, {"buckets": T.ArrayType(T.IntegerType())}, text, []).toArrow()
+    chosen = keys.select(key).distinct().orderBy(F.xxhash64(F.col(key), F.lit("sample")), key).limit(rows)
+    texts = df.select(key, text).join(F.broadcast(chosen), key)  # ``rows`` keys at most
+    table = add_text_columns(texts, compute, {"buckets": T.ArrayType(T.IntegerType())}, text, []).toArrow()
     lists = table["buckets"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) and lists.num_chunks else lists
     if len(table) == 0:
@@ -110,18 +115,18 @@ def fit_toxicity(
 
 
 def learn_toxicity(
-    labelled: DataFrame, unlabelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id", sample: int = 6000
+    df: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id", sample: int = 6000
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample`` toxic and twice as many unlabelled texts.
+    """Fit a model on at most ``sample`` toxic and twice as many unlabelled texts of ``df``.
 
-    ``labelled`` has texts and their mark (1: toxic); the marks also give the
-    class prior. Rows with a null mark are left out.
+    ``labels`` has keys and their mark (1: toxic), which also give the class prior. Rows
+    with a null mark and marks of other keys are left out.
     """
-    marked = labelled.where(F.col(toxic).isNotNull())
+    marked = labels.where(F.col(toxic).isNotNull()).select(key, toxic).join(df.select(key).distinct(), key, "left_semi")
     prior = marked.agg(F.avg(F.col(toxic).cast("double"))).first()[0] or 0.0
     return fit_toxicity(
-        sample_features(marked.where(F.col(toxic) == 1), sample, text, key),
-        sample_features(unlabelled, 2 * sample, text, key),
+        sample_features(df, marked.where(F.col(toxic) == 1), sample, text, key),
+        sample_features(df, df, 2 * sample, text, key),
         prior,
     )
 
