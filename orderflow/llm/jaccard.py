@@ -73,11 +73,12 @@ class BlockScheme:
         top = self.bounds[1:] - 1
         both = top + np.floor(top / threshold + 1e-9)
         self.differ = np.floor(both * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
-        self.blocks = self.differ + np.ceil(0.02 * self.differ).astype(np.int64) + 3
+        self.blocks = self.differ + np.ceil(0.1 * self.differ).astype(np.int64) + 3
         self.threshold = threshold
 
-    def keys(self, found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the sets' blocks, and the set each is from.
+    def keys(self, found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the sets' blocks, the set each is from, and how many keys each set
+        has in common with any similar one at least.
 
         A set is dealt by the scheme of its size class and of the one below, where
         smaller partners are. If so many blocks stay empty that the rest might all
@@ -86,6 +87,7 @@ class BlockScheme:
         sizes = np.diff(first)
         sets = np.repeat(np.arange(len(sizes)), sizes)
         made = []
+        needs = np.full(len(sizes), np.iinfo(np.int64).max)
         for below in (0, 1):
             scheme = np.searchsorted(self.bounds, np.maximum(sizes, 1), "right") - 1 - below
             used = (scheme >= 0) & (sizes > 0)
@@ -100,11 +102,13 @@ class BlockScheme:
             owner = np.searchsorted(start, filled, "right") - 1
             name = mix((filled - start[owner]).astype(np.uint64) + (scheme[owner].astype(np.uint64) << np.uint64(40)))
             made.append((mix(total[filled] + name), owner))
-            for one in np.flatnonzero(used & (np.bincount(owner, minlength=len(sizes)) <= self.differ[scheme])):
+            equal = np.bincount(owner, minlength=len(sizes)) - self.differ[scheme]
+            needs = np.where(used, np.minimum(needs, np.maximum(equal, 1)), needs)
+            for one in np.flatnonzero(used & (equal <= 0)):
                 low = np.sort(found[first[one] : first[one + 1]])
                 low = low[: len(low) - int(np.ceil(self.threshold * len(low) - 1e-9)) + 1]
                 made.append((mix(low ^ np.uint64(scheme[one] + 1)), np.full(len(low), one)))
-        return np.concatenate([k for k, _ in made]), np.concatenate([o for _, o in made])
+        return np.concatenate([k for k, _ in made]), np.concatenate([o for _, o in made]), needs
 
 
 def shared_blocks(df: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
@@ -121,7 +125,7 @@ def shared_blocks(df: DataFrame, text: str, size: int, threshold: float) -> Data
                 keys, nodes = [], []
                 for piece in slices(part, text):
                     found, first = text_sets(piece.column(text), size)
-                    own, owner = scheme.keys(found, first)
+                    own, owner, _ = scheme.keys(found, first)
                     keys.append(own)
                     nodes.append(set_names(found, first)[owner])
                 both = np.concatenate(keys), np.concatenate(nodes)
@@ -196,12 +200,14 @@ def similar_links(df: DataFrame, text: str, size: int, threshold: float) -> Data
     blocks = shared_blocks(df, text, size, threshold).checkpoint()
     nodes = blocks.select("node").distinct()
     few = nodes.count() <= BROADCAST_NODES
+    scheme = BlockScheme(threshold)
 
     def compute(batch: pa.RecordBatch) -> dict[str, object]:
         found, first = text_sets(batch.column(text), size)
-        return {"node": set_names(found, first), "tokens": pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64))}
+        tokens = pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64))
+        return {"node": set_names(found, first), "needs": scheme.keys(found, first)[2], "tokens": tokens}
 
-    named = add_text_columns(df, compute, {"node": T.LongType(), "tokens": T.ArrayType(T.LongType())}, text, [])
+    named = add_text_columns(df, compute, {"node": T.LongType(), "needs": T.LongType(), "tokens": T.ArrayType(T.LongType())}, text, [])
     sets = named.join(F.broadcast(nodes) if few else nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
     # A document's group is that of its most common block, in parts of bounded size.
@@ -213,10 +219,13 @@ def similar_links(df: DataFrame, text: str, size: int, threshold: float) -> Data
     group = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
     grouped = home.join(parts, "home").select("node", "n", group.alias("group")).checkpoint()
 
-    # Each pair of groups is looked at from one side.
+    # Each pair of groups is looked at from one side. A document asks a group only if it
+    # has as many blocks in common with the group's members as with a similar document.
     keyed = blocks.join(grouped, "node")
     asked = keyed.select("key", F.col("group").alias("asked")).distinct()
-    visits = keyed.join(asked, "key").where("group <= asked").select("node", "n", F.col("asked").alias("group")).distinct().checkpoint()
+    common = keyed.join(asked, "key").where("group <= asked").groupBy("node", "n", "asked").agg(F.count("*").alias("common"))
+    visits = common.join(sets.select("node", "needs"), "node").where("common >= needs")
+    visits = visits.select("node", "n", F.col("asked").alias("group")).checkpoint()
     shares = visits.groupBy("group").agg(F.ceil(F.sum("n") / (4 * GROUP_TOKENS)).alias("shares"))
     queries = visits.join(shares, "group").select("group", F.pmod(F.xxhash64("node"), "shares").alias("share"), "node", F.lit(False).alias("member"))
     members = grouped.join(shares, "group").select(
@@ -233,7 +242,7 @@ def similar_links(df: DataFrame, text: str, size: int, threshold: float) -> Data
         )
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    opened = members.unionByName(queries).join(sets, "node")
+    opened = members.join(visits.select("group").distinct(), "group", "left_semi").unionByName(queries).join(sets.drop("needs"), "node")
     return opened.groupBy("group", "share").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -267,6 +276,6 @@ def keep_one_of_similar(df: DataFrame, text: str = "text", key: str = "doc_id",
     """The rows of ``df`` whose key is the smallest of their component, one for each
     component; rows without a key are kept."""
     found = similar_documents(df.where(F.col(key).isNotNull()), text, key, size, threshold)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped")).distinct()
-    kept = df.join(dropped, df[key] == F.col("_dropped"), "left_anti")
-    return kept
+    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped")).distinct().checkpoint()
+    few = dropped.count() <= BROADCAST_NODES
+    return df.join(F.broadcast(dropped) if few else dropped, df[key] == F.col("_dropped"), "left_anti")
