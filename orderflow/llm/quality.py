@@ -24,6 +24,7 @@ _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 # A text is out of range beyond the quartiles by SPREAD times their distance and
 # the measure's slack, which keeps groups of nearly equal texts from being strict.
 SPREAD = 3.0
+BROADCAST_GROUPS = 200_000
 SLACK = {"word_length": 2.0, "symbols": 0.2, "dup_lines": 0.2, "repeats": 0.2}
 MEASURES = {
     "word_length": "word_chars / n_words",
@@ -130,7 +131,9 @@ def rate_quality(
     empty result.
     """
     measured = count_text_features(df, text, keep)
-    bounds = group_ranges(count_text_features(df, text, list(groups)), groups, min_texts)
+    bounds = group_ranges(count_text_features(df, text, list(groups)), groups, min_texts).checkpoint()
+    if bounds.count() <= BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
     lang, source = groups
     fits = F.lit(True)
     for m, measure in MEASURES.items():
