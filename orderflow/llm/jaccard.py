@@ -195,35 +195,38 @@ def compare_group(members: list, queries: list, threshold: float) -> list[tuple[
     return links
 
 
-def similar_links(df: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
+def similar_links(df: DataFrame, text: str, key: str, size: int, threshold: float) -> DataFrame:
     """Edges ``a``, ``b`` between set names that connect all similar sets."""
     blocks = shared_blocks(df, text, size, threshold).checkpoint()
-    nodes = blocks.select("node").distinct()
-    few = nodes.count() <= BROADCAST_NODES
     scheme = BlockScheme(threshold)
 
-    def compute(batch: pa.RecordBatch) -> dict[str, object]:
+    def measure(batch: pa.RecordBatch) -> dict[str, object]:
         found, first = text_sets(batch.column(text), size)
-        tokens = pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64))
-        return {"node": set_names(found, first), "needs": scheme.keys(found, first)[2], "tokens": tokens}
+        return {"node": set_names(found, first), "n": np.diff(first), "needs": scheme.keys(found, first)[2]}
 
-    named = add_text_columns(df, compute, {"node": T.LongType(), "needs": T.LongType(), "tokens": T.ArrayType(T.LongType())}, text, [])
-    sets = named.join(F.broadcast(nodes) if few else nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    fields = {name: T.LongType() for name in ("node", "n", "needs")}
+    own = df.select(F.col(key).alias("_key"), text)
+    sets = add_text_columns(own, measure, fields, text, ["_key"]).join(blocks.select("node").distinct(), "node", "left_semi")
+    sets = sets.groupBy("node").agg(F.min("_key").alias("_key"), F.first("n").alias("n"), F.first("needs").alias("needs")).checkpoint()
 
     # A document's group is that of its most common block, in parts of bounded size.
-    weighed = blocks.join(sets.select("node", F.size("tokens").alias("n")), "node")
+    weighed = blocks.join(sets.select("node", "n"), "node")
     totals = blocks.groupBy("key").agg(F.count("*").alias("members"))
     home = weighed.join(totals, "key").groupBy("node", "n").agg(F.max(F.struct("members", "key")).alias("home"))
     home = home.select("node", "n", F.col("home.key").alias("home")).checkpoint()
     parts = home.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     group = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
     grouped = home.join(parts, "home").select("node", "n", group.alias("group")).checkpoint()
+    alone = grouped.groupBy("group").agg(F.count("*").alias("_size")).where("_size = 1").select(F.col("group").alias("asked"))
 
     # Each pair of groups is looked at from one side. A document asks a group only if it
     # has as many blocks in common with the group's members as with a similar document.
     keyed = blocks.join(grouped, "node")
     asked = keyed.select("key", F.col("group").alias("asked")).distinct()
-    common = keyed.join(asked, "key").where("group <= asked").groupBy("node", "n", "asked").agg(F.count("*").alias("common"))
+    common = keyed.join(asked, "key").where("group <= asked").groupBy("node", "n", "group", "asked").agg(F.count("*").alias("common"))
+    # A document that is its whole group has nothing to ask it.
+    itself = alone.select(F.col("asked").alias("group"), "asked")
+    common = common.join(itself, ["group", "asked"], "left_anti").drop("group")
     visits = common.join(sets.select("node", "needs"), "node").where("common >= needs")
     visits = visits.select("node", "n", F.col("asked").alias("group")).checkpoint()
     shares = visits.groupBy("group").agg(F.ceil(F.sum("n") / (4 * GROUP_TOKENS)).alias("shares"))
@@ -235,14 +238,25 @@ def similar_links(df: DataFrame, text: str, size: int, threshold: float) -> Data
     def compare(rows: pa.Table) -> pa.Table:
         names, tokens = rows["node"].to_numpy(), rows["tokens"].combine_chunks()
         first, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
-        each = [(int(n), np.sort(flat[a:b])) for n, a, b in zip(names, first[:-1], first[1:])]
-        is_member = rows["member"].to_pylist()
-        links = compare_group(
-            [x for x, m in zip(each, is_member) if m], [x for x, m in zip(each, is_member) if not m], threshold
-        )
+        each: tuple[dict, dict] = ({}, {})  # repeated rows of a table count once
+        for name, member, a, b in zip(names.tolist(), rows["member"].to_pylist(), first[:-1], first[1:]):
+            each[member][name] = flat[a:b]
+        links = compare_group(list(each[True].items()), list(each[False].items()), threshold) if each[True] else []
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    opened = members.join(visits.select("group").distinct(), "group", "left_semi").unionByName(queries).join(sets.drop("needs"), "node")
+    opened = members.join(visits.select("group").distinct(), "group", "left_semi").unionByName(queries).checkpoint()
+
+    # Only now are shingles read, of one document for each set that is looked at.
+    def compute(batch: pa.RecordBatch) -> dict[str, object]:
+        found, first = text_sets(batch.column(text), size)
+        return {"node": set_names(found, first), "tokens": pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64))}
+
+    chosen = sets.join(opened.select("node").distinct(), "node", "left_semi").select(F.col("_key").alias("_chosen")).distinct().checkpoint()
+    few = opened.count() <= BROADCAST_NODES
+    small = F.broadcast if few else (lambda table: table)
+    texts = own.join(small(chosen), F.col("_key").eqNullSafe(F.col("_chosen")), "left_semi")
+    tokens = add_text_columns(texts, compute, {"node": T.LongType(), "tokens": T.ArrayType(T.LongType())}, text, [])
+    opened = tokens.join(small(opened), "node")
     return opened.groupBy("group", "share").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -264,7 +278,7 @@ def similar_documents(
 
     rows = add_text_columns(df, compute, {"n_shingles": T.LongType(), "_set": T.LongType()}, text, [key]).checkpoint()
     smallest = rows.where("n_shingles > 0").groupBy("_set").agg(F.min(key).alias("_own"))
-    labels = connected_components(similar_links(df, text, size, threshold))
+    labels = connected_components(similar_links(df, text, key, size, threshold))
     named = smallest.join(labels, smallest["_set"] == labels["node"], "left").withColumn("label", F.coalesce("label", "_set"))
     reached = named.groupBy("label").agg(F.min("_own").alias("component_id"))
     found = named.join(reached, "label").select(F.col("_set").alias("_of"), "component_id")
