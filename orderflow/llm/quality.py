@@ -27,10 +27,10 @@ SPREAD = 3.0
 BROADCAST_GROUPS = 200_000
 SLACK = {"word_length": 2.0, "symbols": 0.2, "dup_lines": 0.2, "repeats": 0.2}
 MEASURES = {
-    "word_length": "word_chars / n_words",
-    "symbols": "n_symbols / n_words",
-    "dup_lines": "n_dup_lines / n_lines",
-    "repeats": "n_repeat_words / n_words",
+    "word_length": "word_chars / nullif(n_words, 0)",
+    "symbols": "n_symbols / nullif(n_words, 0)",
+    "dup_lines": "n_dup_lines / nullif(n_lines, 0)",
+    "repeats": "n_repeat_words / nullif(n_words, 0)",
 }
 
 
