@@ -12,6 +12,7 @@ from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.functions.text import utf8_text
 from orderflow.functions.times import format_event_time, parse_event_time, seconds_between
@@ -29,9 +30,14 @@ WATERMARK_DELAY_SECONDS = 600
 
 
 def parse_body(value: Column) -> Column:
-    """The JSON body as a struct of the 12 wire fields (all NULL for a body
-    that is not a JSON object)."""
-    return F.from_json(value.cast("string"), WIRE_SCHEMA)
+    """The JSON body as a struct of the 12 wire fields (NULL for a body that
+    is not one JSON object).
+
+    The body is parsed as the only element of an array, which fails on text
+    after the object and on several objects; a bad field alone is NULL."""
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    bodies = F.from_json(wrapped, T.ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), F.lit(0))[0]
 
 
 def typed_fields(body: Column) -> list[Column]:

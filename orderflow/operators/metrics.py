@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import avg_as_double, count_where, sum_where
 from orderflow.functions.times import seconds_between
+from orderflow.operators.ranking import join_null_safe
 from orderflow.operators.staging import INT_ORDERS_ENRICHED_SQL as _ENRICHED_SQL
 from orderflow.schema import RAW_COLUMNS
 
@@ -161,15 +162,15 @@ def approx_amount_quantiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_daily_unique_customers(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (order_date, city) over successful orders: exact distinct orders
     and a HyperLogLog++ estimate of distinct customers (relative standard
-    deviation ``rsd``), which needs no second shuffle on user id."""
-    return (
-        enriched.where("is_successful")
-        .groupBy("order_date", "city")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.approx_count_distinct("user_id", rsd).alias("approx_customers"),
-        )
-    )
+    deviation ``rsd``).
+
+    The two are separate aggregates: together, Spark would keep a sketch for
+    every order id."""
+    groups = ["order_date", "city"]
+    successful = enriched.where("is_successful")
+    orders = successful.groupBy(*groups).agg(F.count_distinct("order_id").alias("orders"))
+    customers = successful.groupBy(*groups).agg(F.approx_count_distinct("user_id", rsd).alias("approx_customers"))
+    return join_null_safe(orders, customers, groups, "inner")
 
 
 def late_landed_revenue(enriched: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def daily_units(enriched: DataFrame) -> DataFrame:
 def demand_forecast(
     enriched: DataFrame,
     horizon: int = 7,
-    history_days: int = 56,
+    history_days: int | None = None,
     trend_damping: float = 0.25,
     weekday_shrink: float = 0.75,
     as_of: Column | None = None,
@@ -32,23 +32,23 @@ def demand_forecast(
     """Forecast daily units per product for the ``horizon`` days after
     ``as_of`` (default: the latest order date).
 
-    Per product, over the last ``history_days`` days with days without sales
-    counted as 0: the level is the mean daily units and the trend the
+    Per product, over all days from the first order date on (or the last
+    ``history_days``) with days without sales counted as 0: the level is the mean daily units and the trend the
     least-squares slope through them. The forecast for a day is the level
     plus ``trend_damping`` times the trend carried from the window's centre
     to that day, times a weekday factor (the weekday's mean over the overall
     mean, shrunk toward 1 by ``weekday_shrink``), floored at 0. Damping and
-    shrinkage keep sparse, noisy series from swinging the forecast. Products
-    without sales in the history window are not forecast.
+    shrinkage keep sparse, noisy series from swinging the forecast. Every
+    product ever sold gets a forecast.
     """
     daily = daily_units(enriched)
     end = as_of if as_of is not None else daily.agg(F.max("order_date")).scalar()
     end = F.to_date(end)
-    start = F.date_sub(end, history_days - 1)
+    start = F.date_sub(end, history_days - 1) if history_days else daily.agg(F.min("order_date")).scalar()
     window_rows = daily.where((F.col("order_date") >= start) & (F.col("order_date") <= end))
 
     # Dense product-by-day history: one row per product and day of the window.
-    products = window_rows.select("product_id").distinct()
+    products = daily.select("product_id").distinct()
     calendar = products.select("product_id", F.explode(F.sequence(start, end)).alias("order_date"))
     history = calendar.join(window_rows, ["product_id", "order_date"], "left").select(
         "product_id",
@@ -75,7 +75,7 @@ def demand_forecast(
         + F.lit(weekday_shrink),
     ).otherwise(F.lit(1.0))
     # Distance from the centre of the history window to the forecast day.
-    reach = F.col("horizon") + F.lit((history_days - 1) / 2.0)
+    reach = F.col("horizon") + F.datediff(end, start) / F.lit(2.0)
     raw_forecast = (F.col("fitted_level") + F.lit(trend_damping) * F.col("trend_per_day") * reach) * factor
     return joined.select(
         "product_id",

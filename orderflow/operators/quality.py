@@ -193,19 +193,12 @@ def city_spelling_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the table is proven small: it is counted
-    (a cheap action on a dimension table) and must hold at most ``max_rows``
-    rows; otherwise the join stays a shuffle join chosen by Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def order_price_audit(stg: DataFrame, catalog: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def order_price_audit(stg: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged rows whose product is unknown to the catalog, whose unit price
     differs from list price, or whose amount is not unit price times
     quantity, with the issues found (sorted)."""
     prices = catalog.select("product_id", "list_price")
-    joined = stg.join(broadcast_if_bounded(prices, max_broadcast_rows), "product_id", "left")
+    joined = stg.join(prices, "product_id", "left")
     known = F.col("list_price").isNotNull()
     issues = F.array_compact(
         F.array(

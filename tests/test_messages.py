@@ -114,6 +114,10 @@ def test_decode_edge_cases(spark):
         '{"order_id": "d", "amount": 100000000, "event_ts": "10:11:12"}',
         "[1, 2, 3]",
         "not json",
+        "{'order_id': 'x'}",
+        '{"order_id": "x"} junk',
+        '{"order_id": "x"} {"order_id": "y"}',
+        '{"order_id": "x"}, {"order_id": "y"}',
         "",
         None,
     ]

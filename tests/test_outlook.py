@@ -18,10 +18,10 @@ def test_forecast_fit_matches_least_squares(spark, sf_small):
     daily = outlook.daily_units(enriched).collect()
     end = max(r["order_date"] for r in daily)
     start = end - dt.timedelta(days=27)
-    series: dict = {}
+    series: dict = {r["product_id"]: {} for r in daily}
     for r in daily:
         if start <= r["order_date"] <= end:
-            series.setdefault(r["product_id"], {})[r["order_date"]] = r["units"]
+            series[r["product_id"]][r["order_date"]] = r["units"]
     assert {r["product_id"] for r in got} == set(series)
     for r in got[:25]:
         y = np.array([series[r["product_id"]].get(start + dt.timedelta(days=i), 0.0) for i in range(28)])
@@ -74,3 +74,9 @@ def test_churn_scores_match_plain_python(spark, odd_dir):
         band = "high" if r["risk_score"] >= 0.8 else "medium" if r["risk_score"] >= 0.5 else "low"
         assert r["risk_band"] == band
     assert gaps
+
+
+def test_every_product_sold_gets_a_forecast(spark, sf_small):
+    enriched = staging.enriched_orders(spark.read.parquet(f"{sf_small}/raw_orders.parquet"))
+    sold = enriched.where("is_successful and product_id is not null").select("product_id").distinct()
+    assert sold.join(outlook.demand_forecast(enriched), "product_id", "left_anti").count() == 0
