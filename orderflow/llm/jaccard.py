@@ -140,19 +140,23 @@ def shared_blocks(df: DataFrame, text: str, size: int, threshold: float) -> Data
         for batch in batches:
             keys.append(batch.column("keys").flatten().to_numpy())
             nodes.append(batch.column("nodes").flatten().to_numpy())
-        key, node = np.concatenate(keys), np.concatenate(nodes)
+            del batch
+        key = np.concatenate(keys)
         order = np.argsort(key)
-        key, node = key[order], node[order]
-        several = _repeated(key)
-        key, node = key[several], node[several]
+        order = order[_repeated(key[order])]  # blocks that one set alone has go first
+        key = key[order]
+        node = np.concatenate(nodes)[order]
+        del keys, nodes, order
+        pa.default_memory_pool().release_unused()
         order = np.lexsort((node, key))
         key, node = key[order], node[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
         key, node = key[new], node[new]
         several = _repeated(key)
-        for start in range(0, max(1, several.sum()), 100_000):
-            rows = [pa.array(x[several][start : start + 100_000]) for x in (key, node)]
+        key, node = key[several], node[several]
+        for start in range(0, max(1, len(key)), 100_000):
+            rows = [pa.array(x[start : start + 100_000]) for x in (key, node)]
             yield pa.RecordBatch.from_arrays(rows, ["key", "node"])
 
     sent = df.select(text).mapInArrow(cut, "part int, keys array<bigint>, nodes array<bigint>")
