@@ -139,6 +139,29 @@ def revenue_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def revenue_rollup(enriched: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct customers of successful orders at every
+    level of month, city and category, from all of them down to none.
+
+    Distinct counts don't add up, so each level counts afresh, from rows that were
+    first reduced to one per order, customer and finest group."""
+    keys = ["month", "city", "category"]
+    finest = (
+        successful_orders(enriched)
+        .groupBy(F.trunc("order_date", "month").alias("month"), "city", "category", "order_id", "user_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    levels = finest.cube(*keys).agg(
+        F.grouping_id().alias("_left_out"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("customers"),
+        F.sum("amount").cast("decimal(20,2)").alias("revenue"),
+    )
+    names = [F.when(F.col("_left_out").bitwiseAND(bit) == 0, key) for key, bit in zip(keys, (4, 2, 1))]
+    level = F.when(F.col("_left_out") == 7, "all").otherwise(F.concat_ws(",", *names))
+    return levels.select(level.alias("level"), *keys, "orders", "customers", "revenue")
+
+
 def city_daily_revenue(enriched: DataFrame, refreshed_at) -> DataFrame:
     """Order count, revenue, average and largest order per date and city over
     all statuses, stamped with the refresh time ``refreshed_at`` (a Column,
@@ -283,3 +306,13 @@ FROM (
   ORDER BY total_revenue DESC, product_id ASC NULLS LAST
   LIMIT 100) AS t
 """
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT CASE grouping(month, city, category) WHEN 7 THEN 'all' ELSE concat_ws(',',
+         CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(city) = 0 THEN 'city' END,
+         CASE WHEN grouping(category) = 0 THEN 'category' END) END AS level,
+       month, city, category, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS customers,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM {_ENRICHED} WHERE is_successful) AS t
+GROUP BY CUBE (month, city, category)
+"""

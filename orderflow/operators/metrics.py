@@ -31,8 +31,9 @@ def _since(as_of: Column, minutes: int) -> Column:
 
 def recent_ingest_counts(raw: DataFrame, as_of: Column) -> DataFrame:
     """Rows ingested in the last 1 and 5 minutes before ``as_of``: the lower
-    bound is inclusive and there is no upper bound."""
-    return raw.agg(
+    bound is inclusive and there is no upper bound. Older rows are filtered out
+    first, so that the scan can skip them."""
+    return raw.where(_since(as_of, 5)).agg(
         count_where(_since(as_of, 1)).alias("rows_last_1m"),
         count_where(_since(as_of, 5)).alias("rows_last_5m"),
     ).select(as_of.cast("timestamp").alias("as_of"), "rows_last_1m", "rows_last_5m")

@@ -144,6 +144,50 @@ def order_status_latency(stg: DataFrame) -> DataFrame:
     )
 
 
+def order_status_latency_by_city(enriched: DataFrame) -> DataFrame:
+    """The steps of ``order_status_latency`` per city and payment type, with their
+    mean, longest and approximate 50th, 90th and 99th percentile of hours.
+
+    A step belongs to the smallest city and payment type on its later event's rows."""
+    events = (
+        enriched.groupBy("order_id", "status", "event_ts")
+        .agg(F.min("city").alias("city"), F.min("payment_type").alias("payment_type"))
+        .withColumn("_rank", status_rank(F.col("status")))
+        .withColumn("_event", F.struct("status", "event_ts"))
+    )
+    stepped = previous_within_groups(
+        events, ["order_id"], [F.col("event_ts"), F.col("_rank")], value="_event", out_col="_previous"
+    ).where(F.col("_previous").isNotNull())
+    hours = (F.unix_micros("event_ts") - F.unix_micros(F.col("_previous.event_ts"))) / F.lit(3_600_000_000.0)
+    groups = [F.col("_previous.status").alias("from_status"), F.col("status").alias("to_status"), "city", "payment_type"]
+    measured = stepped.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+        F.percentile_approx(hours, [0.5, 0.9, 0.99], 10_000).alias("_p"),
+    )
+    return measured.select(
+        "from_status", "to_status", "city", "payment_type", "steps", "mean_hours", "max_hours",
+        *[F.col("_p")[i].alias(name) for i, name in enumerate(("p50_hours", "p90_hours", "p99_hours"))],
+    )
+
+
+def orders_with_references(stg: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each staged row with its product's catalog entry and its customer's first
+    order date and number of orders; rows without a match keep nulls there."""
+    products = catalog.select(
+        "product_id", F.col("product_name").alias("catalog_name"), F.col("category").alias("catalog_category"),
+        "list_price", "is_active",
+    )
+    customers = stg.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("order_date").alias("customer_since"), F.count_distinct("order_id").alias("customer_orders")
+    )
+    rows = stg.select("order_id", "user_id", "product_id", "event_ts", "ingested_at", "status", "amount")
+    return rows.join(products, "product_id", "left").join(customers, "user_id", "left").select(
+        *rows.columns, *products.columns[1:], *customers.columns[1:]
+    )
+
+
 def order_fulfilment_times(stg: DataFrame) -> DataFrame:
     """Per order with both a placed and a delivered event: the earliest of
     each, hours between them, and the smallest city among the placed rows at
@@ -423,3 +467,14 @@ FROM (
 WHERE prev_ts IS NOT NULL
 GROUP BY from_status, status
 """
+
+ORDERS_WITH_REFERENCES_SQL = f"""
+WITH stg AS ({STG_ORDERS_SQL}),
+customers AS (SELECT user_id, min(order_date) AS customer_since, count(DISTINCT order_id) AS customer_orders
+              FROM stg WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT s.order_id, s.user_id, s.product_id, s.event_ts, s.ingested_at, s.status, s.amount,
+       p.product_name AS catalog_name, p.category AS catalog_category, p.list_price, p.is_active,
+       c.customer_since, c.customer_orders
+FROM stg AS s LEFT JOIN product_catalog AS p ON s.product_id = p.product_id
+LEFT JOIN customers AS c ON s.user_id = c.user_id
+"""

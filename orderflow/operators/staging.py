@@ -262,3 +262,30 @@ SELECT order_id, upper(status) AS status_clean, amount AS amount_usd,
        CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS order_date
 FROM raw_orders WHERE order_id IS NOT NULL
 """
+
+# The two models as Spark SQL, for views that stay current as raw rows land.
+STG_ORDERS_VIEW = r"""
+SELECT order_id, user_id, product_id, trim(product_name) AS product_name, trim(category) AS category,
+       quantity, unit_price, amount, lower(trim(status)) AS status,
+       array_join(transform(
+         regexp_extract_all(trim(city), r'([\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}]+)', 1),
+         word -> concat(upper(left(word, 1)), lower(substring(word, 2)))), '') AS city,
+       lower(trim(payment_method)) AS payment_method, event_ts, is_high_value, ingested_at,
+       to_date(event_ts) AS order_date, hour(event_ts) AS order_hour
+FROM {raw}
+WHERE order_id IS NOT NULL AND event_ts IS NOT NULL AND amount > 0
+  AND status IN ('placed', 'confirmed', 'shipped', 'delivered', 'cancelled')
+"""
+
+INT_ORDERS_ENRICHED_VIEW = """
+SELECT order_id, user_id, product_id, product_name, category, quantity, unit_price, amount,
+       status, city, payment_method, event_ts, order_date, order_hour, is_high_value, ingested_at,
+       CASE WHEN amount < 500 THEN 'low' WHEN amount < 2000 THEN 'mid'
+            WHEN amount < 6000 THEN 'high' ELSE 'premium' END AS value_bucket,
+       CASE WHEN payment_method IN ('upi', 'net banking') THEN 'digital'
+            WHEN payment_method IN ('credit card', 'debit card') THEN 'card'
+            WHEN payment_method = 'cod' THEN 'cash_on_delivery' ELSE 'other' END AS payment_type,
+       status <> 'cancelled' AS is_successful,
+       rpad(date_format(event_ts, 'EEEE'), 9, ' ') AS day_of_week
+FROM stg_orders
+"""

@@ -10,9 +10,8 @@ computed as scalar subqueries inside the plan.
 
 from __future__ import annotations
 
-import uuid
+import zlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -23,8 +22,9 @@ from orderflow.operators.ranking import join_null_safe
 from orderflow.plans import refresh
 from orderflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from orderflow.session import ensure_utc, new_run_dir
-from orderflow.sources.sinks import append_raw_orders
+from orderflow.sources.sinks import append_by_landing_date, append_raw_orders, publish_to_kafka, replace_table
 from orderflow.sources.tables import (
+    ORDER_TOPIC,
     read_order_messages,
     read_order_stream,
     read_product_catalog,
@@ -61,7 +61,10 @@ def int_orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.rejected_raw_orders(_raw(spark, source_dir))
+    """Write the rows that staging drops to the table ``rejected_raw_orders``, each
+    with its reason, and return them."""
+    rejected = staging.rejected_raw_orders(_raw(spark, source_dir))
+    return spark.read.parquet(replace_table(spark, rejected, refresh.MART_DATABASE, "rejected_raw_orders"))
 
 
 def stg_orders_minimal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,6 +90,10 @@ def revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.revenue_summary(mart_daily_revenue(spark, source_dir))
 
 
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.revenue_rollup(staging.enriched_orders(_raw(spark, source_dir)))
+
+
 def city_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return marts.city_daily_revenue(staging.enriched_orders(raw), latest_ingestion(raw))
@@ -163,14 +170,9 @@ def data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the staging model and the three marts from the raw table and run
-    the 16 declared rules on them.
-
-    The staged rows are persisted for the run, so the raw table is scanned
-    and cleaned once for the staging rules and all three marts; the 16-row
-    report is then built on the driver and the staged rows released."""
-    raw = _raw(spark, source_dir)
-    stg = staging.stg_orders(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    """Run the 16 declared rules on the staging model and the three marts, each
+    built from its own columns of the raw table."""
+    stg = staging.stg_orders(_raw(spark, source_dir))
     enriched = staging.int_orders_enriched(stg)
     models = {
         "stg_orders": stg,
@@ -178,12 +180,7 @@ def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
         "mart_top_products": marts.mart_top_products(enriched),
         "mart_order_funnel": marts.mart_order_funnel(enriched),
     }
-    try:
-        report = quality.run_quality_tests(models)
-        rows = report.collect()
-        return spark.createDataFrame(rows, report.schema)
-    finally:
-        stg.unpersist()
+    return quality.run_quality_tests(models)
 
 
 def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,23 +240,23 @@ def dedup_orders_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Encode every raw row as a broker record. Publishing the result is
-    ``sources.publish_to_kafka(records, servers, topic)``."""
-    return messages.encode_order_messages(_raw(spark, source_dir))
+    """Encode every raw row as a broker record, and publish the records to the order
+    topic if the session names its brokers in ``spark.orderflow.kafka.servers``."""
+    records = messages.encode_order_messages(_raw(spark, source_dir))
+    servers = spark.conf.get("spark.orderflow.kafka.servers", None)
+    if servers:
+        publish_to_kafka(records, servers, ORDER_TOPIC)
+    return records
 
 
 def conform_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode every message, land the rows that fit the raw table's limits and
     quarantine the rest; returns the quarantined rows with their reasons."""
-    decoded = messages.decode_order_messages(_messages(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fits, rejects = messages.conform_raw_orders(decoded)
-        run = new_run_dir(spark, "conform_raw_orders")
-        stamped = fits.withColumn("ingested_at", F.current_timestamp()).select(*RAW_COLUMNS)
-        append_raw_orders(stamped, f"{run}/raw_orders")
-        rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
-    finally:
-        decoded.unpersist()
+    fits, rejects = messages.conform_raw_orders(messages.decode_order_messages(_messages(spark, source_dir)))
+    run = new_run_dir(spark, "conform_raw_orders")
+    stamped = fits.withColumn("ingested_at", F.current_timestamp()).select(*RAW_COLUMNS)
+    append_raw_orders(stamped, f"{run}/raw_orders")
+    rejects.write.mode("errorifexists").parquet(f"{run}/rejected_messages")
     return spark.read.parquet(f"{run}/rejected_messages").select("partition", "offset", "bad_columns")
 
 
@@ -270,6 +267,16 @@ def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.status_transitions(staging.stg_orders(_raw(spark, source_dir)))
 
 
+def order_status_latency_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_status_latency_by_city(staging.enriched_orders(_raw(spark, source_dir)))
+
+
+def orders_with_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.orders_with_references(
+        staging.stg_orders(_raw(spark, source_dir)), read_product_catalog(spark, source_dir)
+    )
+
+
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.order_fulfilment_times(staging.stg_orders(_raw(spark, source_dir)))
 
@@ -304,12 +311,30 @@ def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the two model views and replace the three marts; returns each
     model's row count after the run."""
-    return refresh.refresh_models(spark, _raw(spark, source_dir))
+    ensure_utc(spark)
+    return refresh.refresh_models(spark, table_path(source_dir, "raw_orders"))
+
+
+def export_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the marts for dashboards, each in its declared order; returns the manifest."""
+    return refresh.export_marts(spark, _raw(spark, source_dir))
+
+
+def partition_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lay the raw table out by landing date and return what each date holds."""
+    target = f"{new_run_dir(spark, 'partition_raw_orders')}/raw_orders"
+    append_by_landing_date(_raw(spark, source_dir).select(*RAW_COLUMNS), target)
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])
+    return spark.read.schema(schema).parquet(target).groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the marts from ``source_dir``, then count every mart table."""
-    refresh.refresh_models(spark, _raw(spark, source_dir))
+    refresh_models(spark, source_dir)
     return refresh.mart_row_counts(spark)
 
 
@@ -320,11 +345,11 @@ def incremental_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the order-state table from rows landed up to a day before the
-    newest ingestion, then upsert the last day's rows into it."""
+    """Merge the raw table into the order-state table kept for ``source_dir``: first
+    the rows landed up to a day before the newest ingestion, then the last day's."""
     raw = _raw(spark, source_dir)
     earlier, later = refresh.split_by_landing(raw)
-    table = f"order_state_events_{uuid.uuid4().hex[:12]}"
+    table = f"order_state_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
     refresh.upsert_order_state(spark, earlier, table=table)
     return refresh.upsert_order_state(spark, later, table=table)
 
@@ -348,11 +373,14 @@ def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _run_stream(start, spark: SparkSession, source_dir: str, job: str):
-    ensure_utc(spark)
+def _run_stream(start, spark: SparkSession, source_dir: str, job: str, batch_messages: int = 1000):
+    """Run an ingest job over the topic, at most ``batch_messages`` per micro-batch.
+
+    A file stream takes whole files, so the records are first dealt into files of
+    that size; a Kafka stream limits its batches itself."""
     run = new_run_dir(spark, job)
-    messages = read_order_stream(spark, path=_topic_files(source_dir))
-    query = start(messages, run)
+    _messages(spark, source_dir).write.option("maxRecordsPerFile", batch_messages).parquet(f"{run}/topic")
+    query = start(read_order_stream(spark, path=f"{run}/topic", max_per_trigger=1), run)
     query.awaitTermination()
     return run
 

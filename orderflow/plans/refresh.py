@@ -9,9 +9,9 @@ incremental paths merge only what newly landed rows touch.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from orderflow.operators.ranking import join_null_safe
 from orderflow.sources.sinks import publish_view, replace_table
 
 MART_DATABASE = "analytics"
+EXPORT_DATABASE = "dashboards"
 
 MART_BUILDERS = {
     "mart_daily_revenue": marts.mart_daily_revenue,
@@ -27,31 +28,54 @@ MART_BUILDERS = {
     "mart_top_products": marts.mart_top_products,
 }
 
+# The order each mart is stored in, and the column that holds its revenue.
+MART_ORDERS = {
+    "mart_daily_revenue": (marts.sort_daily_revenue, "gross_revenue"),
+    "mart_order_funnel": (marts.sort_order_funnel, "net_revenue"),
+    "mart_top_products": (marts.sort_top_products, "total_revenue"),
+}
+
+
+def store_marts(spark: SparkSession, raw: DataFrame, database: str, root: str | None = None) -> list[tuple]:
+    """Rebuild each mart and replace its table, sorted in its declared order.
+
+    Returns the name, row count and revenue of each, observed on the write itself.
+    Every mart scans only its own columns of the raw table; nothing is cached."""
+    stored = []
+    for name, build in MART_BUILDERS.items():
+        sort, revenue = MART_ORDERS[name]
+        seen = Observation(f"store_{name}")
+        total = F.sum(revenue).cast("decimal(30,2)").alias("revenue")
+        mart = sort(build(staging.enriched_orders(raw))).observe(seen, F.count(F.lit(1)).alias("rows"), total)
+        replace_table(spark, mart, database, name, root)
+        stored.append((name, int(seen.get.get("rows") or 0), seen.get.get("revenue") or Decimal(0)))
+    return stored
 
-def refresh_models(spark: SparkSession, raw: DataFrame, database: str = MART_DATABASE,
+
+def refresh_models(spark: SparkSession, raw_path: str, database: str = MART_DATABASE,
                    root: str | None = None) -> DataFrame:
-    """Publish ``stg_orders`` and ``int_orders_enriched`` as views, replace the
-    three marts, and return each model's row count after the run.
-
-    The enriched rows are persisted (memory, spilling to disk) for the
-    duration of the refresh so the raw table is scanned and cleaned once for
-    all three marts, and each mart's row count is observed on its own write
-    instead of being re-read. The report is five rows, built on the driver."""
-    publish_view(staging.stg_orders(raw), "stg_orders")
-    publish_view(staging.int_orders_enriched(spark.table("stg_orders")), "int_orders_enriched")
-    shared = spark.table("int_orders_enriched").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        staged_rows = shared.count()
-        counts = [("stg_orders", staged_rows), ("int_orders_enriched", staged_rows)]
-        for name, build in MART_BUILDERS.items():
-            seen = Observation(f"refresh_{name}")
-            replace_table(spark, build(shared).observe(seen, F.count(F.lit(1)).alias("rows")), database, name, root)
-            counts.append((name, int(seen.get.get("rows", 0))))
-    finally:
-        shared.unpersist()
+    """Publish ``stg_orders`` and ``int_orders_enriched`` as views of the raw table
+    at ``raw_path``, replace the three marts, and return each model's row count
+    after the run (five rows)."""
+    source = raw_path.replace("`", "``")
+    publish_view(spark, "stg_orders", staging.STG_ORDERS_VIEW.format(raw=f"parquet.`{source}`"))
+    publish_view(spark, "int_orders_enriched", staging.INT_ORDERS_ENRICHED_VIEW)
+    staged_rows = spark.table("stg_orders").count()
+    counts = [("stg_orders", staged_rows), ("int_orders_enriched", staged_rows)]
+    counts += [(name, rows) for name, rows, _ in store_marts(spark, spark.read.parquet(raw_path), database, root)]
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
+def export_marts(spark: SparkSession, raw: DataFrame, database: str = EXPORT_DATABASE,
+                 root: str | None = None) -> DataFrame:
+    """Store the three marts for dashboards and return a manifest with the row count
+    and revenue of each. Marts that disagree on revenue are an error."""
+    stored = store_marts(spark, raw, database, root)
+    if len({revenue for _, _, revenue in stored}) > 1:
+        raise ValueError(f"the marts' revenues differ: {stored}")
+    return spark.createDataFrame(stored, "mart string, row_count bigint, revenue decimal(30,2)")
+
+
 def check_models(spark: SparkSession, database: str = MART_DATABASE) -> DataFrame:
     """Run the declared quality rules on the published ``stg_orders`` view and
     the mart tables of the last refresh, as a data team runs its tests right
@@ -131,22 +155,24 @@ def incremental_daily_revenue(spark: SparkSession, raw: DataFrame, database: str
 
 
 def upsert_order_state(spark: SparkSession, new_raw: DataFrame, database: str = MART_DATABASE,
-                       table: str = "order_state_events", root: str | None = None) -> DataFrame:
+                       table: str = "order_state", root: str | None = None) -> DataFrame:
     """Merge newly landed raw rows into the order-state table keyed by order
     id, updating known orders and inserting new ones; returns the state.
 
-    The stored table is the order's distinct (status, event_ts) events with
-    the latest row of each, so merging rows already seen changes nothing and
-    the state always equals ``order_current_state`` over all rows merged so
-    far. Each merge writes a new version and swaps it in atomically."""
-    name = f"`{database}`.`{table}`"
+    Beside the state, ``<table>_events`` keeps each order's distinct (status,
+    event_ts) events with the latest row of each, so merging rows already seen
+    changes nothing and the state always equals ``order_current_state`` over all
+    rows merged so far. Each merge writes new versions and swaps them in atomically."""
+    log = f"{table}_events"
+    name = f"`{database}`.`{log}`"
     incoming = staging.stg_orders(new_raw)
-    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}"):
+    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{log}"):
         events = orders.merge_order_state(spark.table(name), incoming)
     else:
         events = orders.order_event_keys(incoming)
-    replace_table(spark, events, database, table, root)
-    return orders.state_from_events(spark.table(name))
+    replace_table(spark, events, database, log, root)
+    replace_table(spark, orders.state_from_events(spark.table(name)), database, table, root)
+    return spark.table(f"`{database}`.`{table}`")
 
 
 def split_by_landing(raw: DataFrame, window_days: int = 1) -> tuple[DataFrame, DataFrame]:

@@ -45,9 +45,19 @@ def overwrite_batch(df: DataFrame, target: str, batch_id: int, column: str = "ba
     )
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a model under a name; it is recomputed on every read."""
-    df.createOrReplaceTempView(name)
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Expose a query under a name. Being kept as SQL, it lists its tables' files
+    on every read, so rows that land later show up."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
+
+
+def append_by_landing_date(df: DataFrame, target: str) -> None:
+    """Append raw rows to a table divided by ``ingest_date``, the date they landed.
+
+    Other dates' files stay as they are. Rows are regrouped by date before the write,
+    a busy date over several files."""
+    dated = df.withColumn("ingest_date", F.to_date("ingested_at"))
+    dated.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(target)
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -77,15 +87,16 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return location
 
 
+def publish_options(servers: str, topic: str) -> dict[str, str]:
+    """Kafka sink options: all in-sync replicas acknowledge, up to three retries."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "topic": topic,
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+    }
+
+
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
-    """Publish ``key``/``value`` records to the order topic, acknowledged by
-    all in-sync replicas and retried up to three times."""
-    (
-        messages.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("kafka.acks", "all")
-        .option("kafka.retries", "3")
-        .save()
-    )
+    """Publish ``key``/``value`` records to the order topic."""
+    messages.select("key", "value").write.format("kafka").options(**publish_options(servers, topic)).save()

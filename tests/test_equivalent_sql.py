@@ -50,6 +50,8 @@ PAIRS = [
     ("weekday_hour_orders", orders.WEEKDAY_HOUR_ORDERS_SQL),
     ("customer_cohort_retention", orders.CUSTOMER_COHORT_RETENTION_SQL),
     ("order_status_latency", orders.ORDER_STATUS_LATENCY_SQL),
+    ("orders_with_references", orders.ORDERS_WITH_REFERENCES_SQL),
+    ("revenue_rollup", marts.REVENUE_ROLLUP_SQL),
 ]
 
 

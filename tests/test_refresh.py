@@ -11,12 +11,13 @@ def _rows(df):
 
 
 def test_refresh_is_repeatable_and_counts_models(spark, sf_small):
-    raw = spark.read.parquet(f"{sf_small}/raw_orders.parquet")
+    path = f"{sf_small}/raw_orders.parquet"
+    raw = spark.read.parquet(path)
     db = "refresh_check"
     assert refresh.mart_row_counts(spark, db).count() == 0
-    first = {r["model"]: r["row_count"] for r in refresh.refresh_models(spark, raw, database=db).collect()}
+    first = {r["model"]: r["row_count"] for r in refresh.refresh_models(spark, path, database=db).collect()}
     daily = _rows(spark.table(f"{db}.mart_daily_revenue"))
-    second = {r["model"]: r["row_count"] for r in refresh.refresh_models(spark, raw, database=db).collect()}
+    second = {r["model"]: r["row_count"] for r in refresh.refresh_models(spark, path, database=db).collect()}
     assert first == second
     assert _rows(spark.table(f"{db}.mart_daily_revenue")) == daily
     assert first["stg_orders"] == staging.stg_orders(raw).count() == first["int_orders_enriched"]
@@ -69,3 +70,63 @@ def test_order_state_merge_is_idempotent(spark, odd_dir):
     assert _rows(merged) == _rows(full)
     replayed = refresh.upsert_order_state(spark, later, database="state_check")
     assert _rows(replayed) == _rows(full)
+
+
+def test_views_equal_the_models_and_show_new_rows(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
+    path = str(tmp_path / "raw_orders")
+    raw.write.parquet(path)
+    refresh.refresh_models(spark, path, database="views_check")
+    for name, model in (("stg_orders", staging.stg_orders(raw)), ("int_orders_enriched", staging.enriched_orders(raw))):
+        view = spark.table(name)
+        assert view.columns == model.columns
+        assert view.exceptAll(model).count() == 0 and model.exceptAll(view).count() == 0
+    before = spark.table("stg_orders").count()
+    raw.write.mode("append").parquet(path)
+    assert spark.table("stg_orders").count() == 2 * before
+
+
+def test_marts_are_stored_in_order_and_agree(spark, sf_small):
+    from orderflow.plans import jobs
+
+    manifest = {r["mart"]: r for r in jobs.export_marts(spark, sf_small).collect()}
+    assert len(manifest) == 3 and len({r["revenue"] for r in manifest.values()}) == 1
+    days = [(r["order_date"], r["gross_revenue"]) for r in spark.table("dashboards.mart_daily_revenue").collect()]
+    assert len(days) == manifest["mart_daily_revenue"]["row_count"]
+    assert days == sorted(days, reverse=True)
+
+
+def test_landing_dates_hold_all_rows(spark, odd_dir):
+    from orderflow.plans import jobs
+
+    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
+    dates = jobs.partition_raw_orders(spark, odd_dir).collect()
+    expected = raw.selectExpr("to_date(ingested_at) d").groupBy("d").count().collect()
+    assert {(r["ingest_date"], r["rows"]) for r in dates} == {(r["d"], r["count"]) for r in expected}
+
+
+def test_order_state_is_one_kept_table(spark, odd_dir):
+    from orderflow.plans import jobs
+
+    first = _rows(jobs.order_current_state(spark, odd_dir))
+    tables = {t.name for t in spark.catalog.listTables("analytics")}
+    assert _rows(jobs.order_current_state(spark, odd_dir)) == first
+    assert {t.name for t in spark.catalog.listTables("analytics")} == tables
+
+
+def test_steps_by_city_add_up(spark, odd_dir):
+    from orderflow.plans import jobs
+
+    whole = {(r["from_status"], r["to_status"]): r["steps"] for r in jobs.order_status_latency(spark, odd_dir).collect()}
+    parts: dict = {}
+    for r in jobs.order_status_latency_by_city(spark, odd_dir).collect():
+        parts[r["from_status"], r["to_status"]] = parts.get((r["from_status"], r["to_status"]), 0) + r["steps"]
+        assert r["p50_hours"] <= r["p90_hours"] <= r["p99_hours"] <= r["max_hours"]
+    assert parts == whole
+
+
+def test_publishing_waits_for_all_replicas():
+    from orderflow.sources.sinks import publish_options
+
+    options = publish_options("broker:9092", "raw_orders")
+    assert options["kafka.acks"] == "all" and options["kafka.retries"] == "3"

@@ -110,6 +110,14 @@ def test_ingest_laws_on_topic(spark, sf_small):
         assert r["n"] <= carried[r["order_id"]]
 
 
+def test_ingest_takes_a_thousand_messages_at_a_time(spark):
+    folder = tempfile.mkdtemp(prefix="long-topic-")
+    records = [_msg(f"o{i}", "2024-01-01T12:00:00", i) for i in range(2500)]
+    spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/order_messages.parquet")
+    batches = jobs.replay_safe_ingest(spark, folder).groupBy("batch_id").count().collect()
+    assert len(batches) == 3 and max(r["count"] for r in batches) == 1000
+
+
 def test_empty_topic_gives_empty_results(spark):
     folder = tempfile.mkdtemp(prefix="empty-topic-")
     spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{folder}/order_messages.parquet")
