@@ -87,6 +87,15 @@ def test_shared_passages_are_found_and_others_left_alone(docs):
     assert (passage.start_word, passage.end_word, passage.source_start, passage.source_end) == (80, 150, 20, 90)
 
 
+def test_passages_in_another_order_are_all_found(spark):
+    for sizes in ((60, 60), (55, 90)):
+        one, two = (prose(3000 + size + i, size) for i, size in enumerate(sizes))
+        rows = [(1, f"{prose(7, 20)} {one} {two}"), (2, f"{two} {one} {prose(8, 20)}")]
+        found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        a, b = sizes
+        assert {tuple(r)[:6] for r in found} == {(2, 0, b, 1, 20 + a, 20 + a + b), (2, b, a + b, 1, 20, 20 + a)}
+
+
 def test_benchmark_passages(spark, docs, texts):
     items = [(1, " ".join(texts[4][1].split()[5:20])), (2, "Two, WORDS"), (3, None), (4, prose(999, 40)), (1, " ".join(texts[5][1].split()[:12]))]
     bench = spark.createDataFrame(items, "item_id long, text string")
