@@ -87,6 +87,20 @@ def test_shared_passages_are_found_and_others_left_alone(docs):
     assert (passage.start_word, passage.end_word, passage.source_start, passage.source_end) == (80, 150, 20, 90)
 
 
+def test_exact_repeats_are_found_behind_variants_and_parts(spark):
+    rows, want = [], set()
+    for i in range(20):
+        words = prose(1000 + i, 60).split()
+        variant = [*words[:20], "changed", *words[21:40], "changed", *words[41:]]
+        before = [variant, words[:30], words[30:]]  # none of them has a passage in common with the others
+        for j, part in enumerate([*before, words, words]):
+            around = prose(2000 + 10 * i + j, 160).split()
+            rows.append((10 * i + j, " ".join([*around[:80], *part, *around[80:]])))
+        want.add((10 * i + 4, 80, 140, 10 * i + 3, 80, 140, 1.0))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert want <= {tuple(r) for r in found.collect()}
+
+
 def test_passages_in_another_order_are_all_found(spark):
     for sizes in ((60, 60), (55, 90)):
         one, two = (prose(3000 + size + i, size) for i, size in enumerate(sizes))
