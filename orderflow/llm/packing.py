@@ -186,7 +186,7 @@ def _merger(schema: T.StructType, length: int, number: int, keep_ids: bool, leve
         for batch in batches:
             done = []
             columns = [batch.column(c).to_pylist() for c in ("key", "start", "length", "ids_crc32", "doc_tokens")]
-            columns.append(batch.column("ids").to_pylist() if keep_ids else [None] * batch.num_rows)
+            columns.append([x.values.to_numpy() for x in batch.column("ids")] if keep_ids else [None] * batch.num_rows)
             for piece in zip(*columns):
                 for sequence, pieces in windows.place(piece[2], piece):
                     done += [(*x[:-1], sequence, x[-1]) for x in pieces]

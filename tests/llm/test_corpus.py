@@ -13,6 +13,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import contamination, jaccard, packing, passages, pii, quality, scoring, sharding, toxicity, urls
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "se") for b in ("dor", "fin", "gal", "hem", "jit", "kov")]
@@ -203,6 +204,17 @@ def test_packed_ids_are_the_tokenizers(docs, texts):
             assert sum((ids for _, ids in sorted(found[key])), []) == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_pipeline_sequences_hold_their_tokens(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = corpus_pipeline.pack_sequences(spark, docs.where("doc_id in (42, 55)").repartition(3), "").collect()
+    for key, text in texts:
+        if key in (42, 55):
+            pieces = sorted((r for r in rows if r.doc_id == key), key=lambda r: r.start)
+            assert [i for r in pieces for i in r.ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], docs.schema)
     assert jaccard.similar_documents(none).count() == 0
