@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import contamination, jaccard, packing, passages, pii, quality, scoring, sharding, toxicity, urls
+from orderflow.llm import collocations, contamination, jaccard, packing, passages, pii, quality, scoring, sharding, toxicity, urls
+from orderflow.operators.ranking import sequence_within_groups
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -114,3 +115,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").withColumn("training", _fold(7) != 2)
     scored = scoring.score_texts(documents, "training")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    found = collocations.find_collocations(_table(spark, folder, "documents"))
+    ranked = sequence_within_groups(found, ["lang"], [F.desc("score"), F.desc("number"), F.asc("phrase")], "rank")
+    return ranked.where("rank <= 2000").select(
+        "lang", "rank", "phrase", F.col("number").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"), F.col("total").alias("n"), "score"
+    )

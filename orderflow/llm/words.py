@@ -156,3 +156,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         own[: counts[one]] = words.hashes[words.first[one] : words.first[one + 1]]
         hashes[np.searchsorted(text, one)] = runs(own, size)[0]
     return hashes, text, at
+
+
+def gather_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of a byte array as an Arrow column of texts."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(taken))]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers).cast(pa.string())
