@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import collocations, contamination, jaccard, packing, passages, pii, quality, scoring, sharding, toxicity, urls
+from orderflow.llm import collocations, contamination, jaccard, packing, passages, pii, quality, repeats, scoring, secrets, sharding, toxicity, urls
 from orderflow.operators.ranking import sequence_within_groups
 
 URL_RULES = [
@@ -124,3 +124,41 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.where("rank <= 2000").select(
         "lang", "rank", "phrase", F.col("number").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"), F.col("total").alias("n"), "score"
     )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the one that repeats most often,
+    and digests of all runs and of the text without the repeats."""
+    found = repeats.collapse_runs(documents, keep=["doc_id"])
+    # Fractions are compared by products, which are exact.
+    more_often = lambda a, b: (
+        F.when(a.length * b.period > b.length * a.period, -1)
+        .when(a.length * b.period < b.length * a.period, 1)
+        .otherwise(F.when((a.start < b.start) | ((a.start == b.start) & (a.period < b.period)), -1).otherwise(1))
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    top = F.get(F.array_sort("runs", more_often), F.lit(0))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys found in each document."""
+    documents = _table(spark, folder, "documents")
+    found = secrets.find_secrets(documents, secrets.common_identifiers(documents), keep=["doc_id"])
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.startswith(f"{kind}:"))).cast("bigint")
+    patterns = F.filter("secrets", lambda s: ~s.startswith("novel:"))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(F.concat_ws(",", patterns), 256).alias("base_sha256"),
+        F.concat_ws(",", "secrets").alias("spans"),
+    )

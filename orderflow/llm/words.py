@@ -165,3 +165,15 @@ def gather_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.A
     taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(taken))]
     return pa.Array.from_buffers(pa.large_string(), len(starts), buffers).cast(pa.string())
+
+
+def join_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's kept words, one space between them."""
+    starts, ends, texts = words.starts[kept], words.ends[kept], words.text_of_word[kept]
+    spaced = np.append(texts[1:] == texts[:-1], False)[: len(texts)]  # not a text's last word
+    lengths = ends - starts + spaced
+    past = np.concatenate([[0], np.cumsum(lengths)])
+    data = words.data[np.arange(past[-1]) + np.repeat(starts - past[:-1], lengths)]
+    data[past[1:][spaced] - 1] = 32
+    bounds = past[np.searchsorted(texts, np.arange(len(words.first)))]
+    return gather_spans(data, bounds[:-1], bounds[1:])
