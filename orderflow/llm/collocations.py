@@ -11,7 +11,7 @@ stands for; then the two streams are merged.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ _WORD = ~(_BREAK | (_BYTES == 32) | (_BYTES == 9))
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, and spaces for tabs
 _PLAIN[65:91] += 32
 _PLAIN[9] = 32
-_COUNTS = "lang string, phrase string, size int, key bigint, number bigint"
 
 
 def frequent_phrases(df: DataFrame, least: int = 100, longest: int = 5, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -44,55 +43,89 @@ def frequent_phrases(df: DataFrame, least: int = 100, longest: int = 5, text: st
     phrases; A to Z are lower-cased. Null and empty texts have no words; texts without a
     language are ``und``.
 
-    Which phrases were frequent is passed on as a table of 2**27 bits, whatever their
-    number. A bit that several phrases share lets some rare ones be counted in vain.
+    Phrases are first counted by their hashes. Which ones may be frequent is kept as a table
+    of 2**27 bits, whatever their number, and these are then counted by their words. A bit
+    that several phrases share lets some rare ones be counted in vain.
     """
     shared_work_dir(df.sparkSession)
     texts = df.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
-    found: list[DataFrame] = []
+    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     # Phrases of four words and more are few by then and are counted together.
     for sizes in [[size] for size in range(1, min(longest, 3) + 1)] + [list(range(4, longest + 1))] * (longest > 3):
-        known = _bits_of(found[-1].where(F.col("size") == sizes[0] - 1)) if found else None
-        counted = texts.mapInArrow(_phrase_counter(sizes, known), _COUNTS)
-        sums = counted.groupBy("lang", "phrase", "size").agg(F.sum("number").alias("number"), F.max("key").alias("key"))
-        found.append(sums.where((F.col("number") >= least) | (F.col("size") == 0)).checkpoint())
-        if known:
-            known.destroy()
-    totals = found[0].where("size = 0").select("lang", F.col("number").alias("total"))
-    phrases = reduce(DataFrame.unionByName, found).where("size > 0")
-    return phrases.join(totals, "lang").select("lang", F.split("phrase", " ").alias("words"), "number", "total")
+        known = df.sparkSession.sparkContext.broadcast(table)
+        hashed = texts.mapInArrow(_hash_counter(sizes, known), "key bigint, number bigint")
+        table = table | _bits_of(hashed.groupBy("key").agg(F.sum("number").alias("number")).where(F.col("number") >= least))
+        known.destroy()
+    known = df.sparkSession.sparkContext.broadcast(table)
+    counted = texts.mapInArrow(_phrase_counter(longest, known), "lang string, phrase string, number bigint")
+    sums = counted.groupBy("lang", "phrase").agg(F.sum("number").alias("number"))
+    found = sums.where((F.col("number") >= least) | F.col("phrase").isNull()).checkpoint()
+    totals = found.where("phrase is null").select("lang", F.col("number").alias("total"))
+    phrases = found.where("phrase is not null").join(totals, "lang")
+    return phrases.select("lang", F.split("phrase", " ").alias("words"), "number", "total")
+
+
+@dataclass
+class _Phrases:
+    """Where the phrases of some texts begin, by size, and their hashes."""
+
+    words: Words
+    langs: pa.DictionaryArray
+
+    def __post_init__(self):
+        data, bounds = text_bytes(self.langs.dictionary)
+        self.lang = self.langs.indices.to_numpy(zero_copy_only=False)[self.words.text_of_word]
+        self.salt = hash_spans(data, bounds[:-1], bounds[1:], False)[self.lang]
+        self.piece = np.append(np.cumsum(_BREAK[self.words.data]), 0)[self.words.starts] + self.words.text_of_word
+
+    def keys(self, size: int) -> np.ndarray:
+        return runs(self.words.hashes, size) + self.salt[: max(0, len(self.salt) - size + 1)]
+
+    def unbroken(self, size: int) -> np.ndarray:
+        count = max(0, len(self.piece) - size + 1)
+        return self.piece[:count] == self.piece[len(self.piece) - count :]
+
+
+def _phrases_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Phrases]:
+    for batch in batches:
+        for part in slices(batch, "text", SLICE):
+            yield _Phrases(split_words(part.column("text"), _WORD), pc.dictionary_encode(part.column("lang")))
 
 
-def _phrase_counter(sizes: list[int], known: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts its texts' phrases of the given sizes, some megabytes at a time.
+def _hash_counter(sizes: list[int], known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the hashes of its texts' phrases of the given sizes.
 
-    ``known`` has the bits of the frequent phrases one word shorter than the first size;
-    phrases with a part that isn't among them are left out. Together with single words,
-    each language's number of words is returned, as size 0."""
+    Phrases with a part, one word shorter than the first size, that isn't ``known`` are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", SLICE):
-                words = split_words(part.column("text"), _WORD)
-                langs = pc.dictionary_encode(part.column("lang"))
-                data, bounds = text_bytes(langs.dictionary)
-                own = langs.indices.to_numpy(zero_copy_only=False)[words.text_of_word]
-                salt = hash_spans(data, bounds[:-1], bounds[1:], False)[own]
-                piece = np.append(np.cumsum(_BREAK[words.data]), 0)[words.starts] + words.text_of_word
-                if sizes == [1]:
-                    total = np.bincount(own, minlength=len(langs.dictionary))
-                    yield _counts(langs.dictionary, pa.nulls(len(total), pa.string()), 0, np.zeros(len(total), np.int64), total)
-                shorter = sizes[0] - 1
-                frequent = _has_bit(known.value, runs(words.hashes, shorter) + salt[: max(0, len(salt) - shorter + 1)]) if known else None
-                for size in sizes:
-                    count = max(0, len(salt) - size + 1)
-                    counted = piece[:count] == piece[len(piece) - count :]
-                    for step in range(size - shorter + 1 if known else 0):
-                        counted &= frequent[step : step + count]
-                    at = np.flatnonzero(counted)
-                    keys, first, number = np.unique(runs(words.hashes, size)[at] + salt[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    yield _counts(langs.dictionary.take(pa.array(own[at])), _phrases(words, at, size), size, keys.view(np.int64), number)
+        shorter = sizes[0] - 1
+        for texts in _phrases_of(batches):
+            frequent = _has_bit(known.value, texts.keys(shorter)) if shorter else None
+            for size in sizes:
+                counted = texts.unbroken(size)
+                for step in range(size - shorter + 1 if shorter else 0):
+                    counted &= frequent[step : step + len(counted)]
+                keys, number = np.unique(texts.keys(size)[counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(number)], ["key", "number"])
+
+    return run
+
+
+def _phrase_counter(longest: int, known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the ``known`` phrases of its texts, and as a null phrase all words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "phrase", "number"]
+        for texts in _phrases_of(batches):
+            langs = texts.langs.dictionary
+            total = np.bincount(texts.lang, minlength=len(langs))
+            yield pa.RecordBatch.from_arrays([langs, pa.nulls(len(langs), pa.string()), pa.array(total)], names)
+            for size in range(1, longest + 1):
+                keys = texts.keys(size)
+                at = np.flatnonzero(texts.unbroken(size) & _has_bit(known.value, keys))
+                _, first, number = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(texts.lang[at])), _phrases(texts.words, at, size), pa.array(number)], names)
 
     return run
 
@@ -107,19 +140,14 @@ def _phrases(words: Words, at: np.ndarray, size: int) -> pa.Array:
     return found
 
 
-def _counts(lang: pa.Array, phrase: pa.Array, size: int, keys: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
-    columns = [lang, phrase, pa.array(np.full(len(keys), size, np.int32)), pa.array(keys), pa.array(number)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "key", "number"])
-
-
-def _bits_of(phrases: DataFrame) -> Broadcast:
-    """A table with one bit set per phrase, by its key."""
+def _bits_of(keys: DataFrame) -> np.ndarray:
+    """A table with one bit set per key."""
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    rows = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part, bits in rows.toLocalIterator():
+    for part, bits in rows.collect():  # 16 MB at most
         table[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(table)
+    return table
 
 
 def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
