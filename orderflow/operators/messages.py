@@ -23,21 +23,34 @@ from orderflow.schema import (
     MONEY,
     WIRE_SCHEMA,
 )
-from orderflow.operators.staging import valid_order_predicate
+from orderflow.operators.staging import cleaned_text_columns, date_part_columns, valid_order_predicate
 
 # Seconds an event may trail the stream's event-time watermark before it is late.
 WATERMARK_DELAY_SECONDS = 600
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _as_member(value: Column, schema: str) -> Column:
+    """The body parsed as the only member of an object."""
+    return F.from_json(F.concat(F.lit('{"body":'), value.cast("string"), F.lit("}")), f"body {schema}", _STRICT)["body"]
+
+
 def parse_body(value: Column) -> Column:
     """The JSON body as a struct of the 12 wire fields (NULL for a body that
     is not one JSON object).
 
     The body is parsed as the only element of an array, which fails on text
-    after the object and on several objects; a bad field alone is NULL."""
+    after the object and on several objects; a bad field alone is NULL. Only a
+    body with a ``]`` of its own could end that array early, so such a body must
+    hold as a member of an object, too. Numbers and other values of text fields
+    are kept as their JSON text."""
     wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    bodies = F.from_json(wrapped, T.ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), F.lit(0))[0]
+    bodies = F.from_json(wrapped, T.ArrayType(WIRE_SCHEMA), _STRICT)
+    single = F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), F.lit(0))[0]
+    closes_early = F.contains(value.cast("string"), F.lit("]")) & _as_member(value, "struct<order_id:string>").isNull()
+    return F.when(~closes_early, single)
 
 
 def typed_fields(body: Column) -> list[Column]:
@@ -210,3 +223,66 @@ def encode_order_messages(orders: DataFrame) -> DataFrame:
         F.col("order_id").cast("binary").alias("key"),
         F.to_json(body).cast("binary").alias("value"),
     )
+
+
+def message_schema_drift(messages: DataFrame) -> DataFrame:
+    """How message bodies depart from the 12 declared fields, one row per field.
+
+    Counts the bodies that have each member, lack it, hold JSON null, or hold a value
+    that decodes to NULL, and when the member was first and last seen. Members that
+    were never declared show up with their names. Of a name repeated in one body the
+    last value counts. Bodies that are not JSON objects are left out."""
+    body, fields = _decoding_columns()
+    usable = F.array_compact(F.array(*[F.when(field.isNotNull(), F.lit(name)) for name, field in zip(EVENT_FIELDS, fields)]))
+    members = F.map_entries(_as_member(F.col("value"), "map<string,string>"))
+    bodies = messages.select("timestamp", "value", body).where("_body IS NOT NULL").select("timestamp", usable.alias("usable"), members.alias("members"))
+    names = F.col("members.key")
+    last = F.filter("members", lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    # An entry without a name stands for the body itself.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    entries = bodies.select("timestamp", "usable", F.explode(F.concat(whole, last)).alias("m"))
+    seen = entries.groupBy(F.col("m.key").alias("field")).agg(
+        F.count("*").alias("present"),
+        F.count_if(F.col("m.value").isNull()).alias("null_values"),
+        F.count_if(F.col("m.value").isNotNull() & ~F.array_contains("usable", F.col("m.key"))).alias("unusable"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    declared = messages.sparkSession.createDataFrame([(name, True) for name in EVENT_FIELDS], "field string, declared boolean")
+    total = F.coalesce(seen.where("field IS NULL").select("present").scalar(), F.lit(0))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    return seen.where("field IS NOT NULL").join(declared, "field", "full").select(
+        "field",
+        F.coalesce("declared", F.lit(False)).alias("declared"),
+        count("present").alias("present"),
+        (total - count("present")).alias("missing"),
+        count("null_values").alias("null_values"),
+        F.when(F.col("declared"), count("unusable")).alias("unusable"),
+        "first_seen",
+        "last_seen",
+    )
+
+
+def message_lineage(messages: DataFrame) -> DataFrame:
+    """Where every broker record ends up: the stage that drops it, or the row of the
+    daily revenue mart it counts towards.
+
+    The UTC date of the broker time is one batch, in which one message per order id
+    lands, as in ``survivor_key``."""
+    decoded = decode_order_messages(messages, keep=("partition", "offset", "timestamp", "value"))
+    tagged = decoded.withColumns({"broker_date": F.to_date("timestamp"), "stage": stage_outcome()})
+    lands = tagged.where("order_id IS NOT NULL AND stage IN ('invalid', 'valid')")
+    first = lands.groupBy("broker_date", "order_id").agg(F.min(survivor_key()).alias("_first"))
+    joined = tagged.join(first, ["broker_date", "order_id"], "left")
+    beaten = (F.col("_first.partition") != F.col("partition")) | (F.col("_first.offset") != F.col("offset"))
+    outcome = (
+        F.when(F.col("stage").isin("null_value", "undecodable", "over_length"), F.col("stage"))
+        .when(beaten, "duplicate")
+        .when(F.col("stage") == "invalid", "invalid")
+        .when(F.col("status") == "cancelled", "cancelled")
+        .otherwise("counted")
+    )
+    clean = {**date_part_columns(), **cleaned_text_columns()}
+    counted = joined.withColumn("outcome", outcome)
+    keys = [F.when(F.col("outcome") == "counted", clean[c]).alias(c) for c in ("order_date", "city", "category")]
+    return counted.select("partition", "offset", "order_id", "outcome", *keys)

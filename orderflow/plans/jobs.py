@@ -17,11 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.operators import marts, messages, metrics, orders, outlook, quality, staging
+from orderflow.operators import marts, messages, metrics, orders, outlook, products, quality, staging
 from orderflow.operators.ranking import join_null_safe
-from orderflow.plans import refresh
+from orderflow.plans import backfill, refresh
 from orderflow.schema import RAW_COLUMNS, RAW_SCHEMA
-from orderflow.session import ensure_utc, new_run_dir
+from orderflow.session import ensure_utc, kept_dir, new_run_dir
 from orderflow.sources.sinks import append_by_landing_date, append_raw_orders, publish_to_kafka, replace_table
 from orderflow.sources.tables import (
     ORDER_TOPIC,
@@ -239,6 +239,27 @@ def dedup_orders_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return messages.dedup_orders_batch(_messages(spark, source_dir))
 
 
+def message_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.message_schema_drift(_messages(spark, source_dir))
+
+
+def message_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.message_lineage(_messages(spark, source_dir))
+
+
+def backfill_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the raw table kept for ``source_dir`` from its whole topic; returns what
+    each broker day brought."""
+    kept = kept_dir(spark, "backfill", source_dir)
+    return backfill.backfill_raw_orders(_messages(spark, source_dir), f"{kept}/raw_orders", f"{kept}/rejected_messages")
+
+
+def topic_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the topic, rebuild views and marts from it, test them, and report each stage."""
+    kept = kept_dir(spark, "topic_to_marts", source_dir)
+    return backfill.topic_to_marts(_messages(spark, source_dir), kept)
+
+
 def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every raw row as a broker record, and publish the records to the order
     topic if the session names its brokers in ``spark.orderflow.kafka.servers``."""
@@ -305,6 +326,12 @@ def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.weekday_hour_orders(staging.enriched_orders(_raw(spark, source_dir)))
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dated product names to the table ``dim_products`` and return them."""
+    history = products.product_history(staging.stg_orders(_raw(spark, source_dir)))
+    return spark.read.parquet(replace_table(spark, history, refresh.MART_DATABASE, "dim_products"))
+
+
 # --- refresh and incremental merges -----------------------------------------
 
 
@@ -484,7 +511,7 @@ def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seven-day daily unit forecasts per product from the last 56 days."""
+    """Seven-day daily unit forecasts per product from its whole history."""
     return outlook.demand_forecast(staging.enriched_orders(_raw(spark, source_dir)))
 
 

@@ -52,14 +52,19 @@ def store_marts(spark: SparkSession, raw: DataFrame, database: str, root: str |
     return stored
 
 
+def publish_models(spark: SparkSession, raw_path: str) -> None:
+    """Publish ``stg_orders`` and ``int_orders_enriched`` as views of the raw table."""
+    source = raw_path.replace("`", "``")
+    publish_view(spark, "stg_orders", staging.STG_ORDERS_VIEW.format(raw=f"parquet.`{source}`"))
+    publish_view(spark, "int_orders_enriched", staging.INT_ORDERS_ENRICHED_VIEW)
+
+
 def refresh_models(spark: SparkSession, raw_path: str, database: str = MART_DATABASE,
                    root: str | None = None) -> DataFrame:
     """Publish ``stg_orders`` and ``int_orders_enriched`` as views of the raw table
     at ``raw_path``, replace the three marts, and return each model's row count
     after the run (five rows)."""
-    source = raw_path.replace("`", "``")
-    publish_view(spark, "stg_orders", staging.STG_ORDERS_VIEW.format(raw=f"parquet.`{source}`"))
-    publish_view(spark, "int_orders_enriched", staging.INT_ORDERS_ENRICHED_VIEW)
+    publish_models(spark, raw_path)
     staged_rows = spark.table("stg_orders").count()
     counts = [("stg_orders", staged_rows), ("int_orders_enriched", staged_rows)]
     counts += [(name, rows) for name, rows, _ in store_marts(spark, spark.read.parquet(raw_path), database, root)]

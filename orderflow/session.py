@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,9 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work folder for one run of ``job``."""
     return f"{shared_work_dir(spark)}/orderflow/{job}/{uuid.uuid4().hex}"
+
+
+def kept_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder under the shared work folder that ``job`` keeps for one source, the
+    same on every run."""
+    return f"{shared_work_dir(spark)}/orderflow/{job}/{zlib.crc32(source_dir.rstrip('/').encode()):08x}"

@@ -3,10 +3,12 @@ named views and publishing to the order topic."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
@@ -60,6 +62,26 @@ def append_by_landing_date(df: DataFrame, target: str) -> None:
     dated.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(target)
 
 
+def stored_days(spark: SparkSession, target: str, schema: T.StructType, column: str = "broker_date") -> DataFrame:
+    """The rows of a table divided by day."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(column, T.DateType())])).parquet(target)
+
+
+def replace_days(df: DataFrame, target: str, emptied: list[dt.date], column: str = "broker_date") -> None:
+    """Replace the days that ``df`` has rows of in a table divided by day, and empty the
+    days in ``emptied``.
+
+    Other days' files stay as they are. Rows are regrouped by day before the write, a
+    busy day over several files."""
+    regrouped = df.hint("rebalance", column)
+    regrouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target)
+    spark, schema = df.sparkSession, T.StructType([f for f in df.schema if f.name != column])
+    nothing = spark.createDataFrame([], schema).coalesce(1)
+    left = stored_days(spark, target, schema, column).where(F.col(column).isin(emptied)).select(column).distinct()
+    for (day,) in left.collect():
+        nothing.write.mode("overwrite").parquet(f"{target}/{column}={day}")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 

@@ -4,6 +4,7 @@ decoder, plus the laws tying the message queries together."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import brute
 from orderflow.operators import messages
 from orderflow.plans import jobs
+from orderflow.schema import COLUMN_LIMITS, MESSAGE_SCHEMA, ORDER_STATUSES
 
 
 def _records(source: str):
@@ -131,3 +133,74 @@ def test_decode_edge_cases(spark):
     assert rows[3]["amount"] is None and rows[3]["event_ts"] is None
     for r in rows[4:]:
         assert all(r[f] is None for f in messages.EVENT_FIELDS)
+
+
+# Made-up bodies: what follows or precedes an object makes a body unusable as a whole.
+@pytest.mark.parametrize("body, order_id", [
+    ('{"order_id":"x"}', "x"),
+    ('{"order_id":"x","tags":["a"]}', "x"),
+    ('{"order_id":"x","order_id":"y"}', "y"),
+    ('{"order_id":12}', "12"),
+    ('{"order_id":"x"}]', None),
+    ('{"order_id":"x"}] }', None),
+    ('{"order_id":"x"}], "c":[{}', None),
+    ('{"order_id":"x"}}', None),
+    ('{"order_id":"x"},{"order_id":"y"}', None),
+    ('[{"order_id":"x"}]', None),
+    ("{'order_id':'x'}", None),
+])
+def test_only_one_whole_object_decodes(spark, body, order_id):
+    df = spark.createDataFrame([(0, 0, bytearray(body.encode()))], "partition int, offset long, value binary")
+    assert messages.decode_order_messages(df).first().order_id == order_id
+
+
+def test_schema_drift_counts_every_member(spark, odd_dir):
+    bodies, seen = [], {name: [] for name in brute.FIELDS}
+    for _p, _o, _k, value, ts in _records(odd_dir):
+        try:
+            body = json.loads(bytes(value).decode())
+        except (TypeError, ValueError):
+            continue
+        if isinstance(body, dict):
+            bodies.append(body)
+            for name, member in body.items():
+                seen.setdefault(name, []).append((member, brute.decode(value).get(name), ts))
+    want = {}
+    for name, found in seen.items():
+        unusable = sum(m is not None and d is None for m, d, _ in found) if name in brute.FIELDS else None
+        times = [ts.astimezone(dt.timezone.utc).replace(tzinfo=None) for *_, ts in found]
+        want[name] = (name in brute.FIELDS, len(found), len(bodies) - len(found), sum(m is None for m, *_ in found), unusable,
+                      min(times, default=None), max(times, default=None))
+    assert {r[0]: tuple(r[1:]) for r in jobs.message_schema_drift(spark, odd_dir).collect()} == want
+
+
+def test_schema_drift_without_messages(spark):
+    rows = messages.message_schema_drift(spark.createDataFrame([], MESSAGE_SCHEMA)).collect()
+    assert {r.field for r in rows} == set(brute.FIELDS)
+    assert all((r.present, r.missing, r.first_seen) == (0, 0, None) for r in rows)
+
+
+def test_lineage_follows_every_message(spark, odd_dir):
+    records = [(p, o, brute.decode(v), v, ts.astimezone(dt.timezone.utc).replace(tzinfo=None)) for p, o, _k, v, ts in _records(odd_dir)]
+    long = lambda d: any(d[c] is not None and len(d[c]) > limit for c, limit in COLUMN_LIMITS.items())
+    preference = lambda p, o, d, ts: (d["event_ts"] is None, d["event_ts"] or ts, ts, p, o)
+    best: dict = {}
+    for p, o, d, _v, ts in records:
+        if d["order_id"] is not None and not long(d):
+            key = (ts.date(), d["order_id"])
+            best[key] = min(best.get(key, preference(p, o, d, ts)), preference(p, o, d, ts))
+    want = {}
+    for p, o, d, value, ts in records:
+        valid = d["order_id"] is not None and d["event_ts"] is not None and (d["amount"] or 0) > 0 and d["status"] in ORDER_STATUSES
+        want[p, o] = (
+            "null_value" if value is None
+            else "undecodable" if all(x is None for x in d.values())
+            else "over_length" if long(d)
+            else "duplicate" if d["order_id"] is not None and best[ts.date(), d["order_id"]] != preference(p, o, d, ts)
+            else "invalid" if not valid
+            else "cancelled" if d["status"] == "cancelled"
+            else "counted"
+        )
+    lineage = jobs.message_lineage(spark, odd_dir)
+    assert {(r["partition"], r["offset"]): r["outcome"] for r in lineage.collect()} == want
+    assert lineage.where("outcome <> 'counted' AND order_date IS NOT NULL").count() == 0
