@@ -32,7 +32,10 @@ def _since(as_of: Column, minutes: int) -> Column:
 def recent_ingest_counts(raw: DataFrame, as_of: Column) -> DataFrame:
     """Rows ingested in the last 1 and 5 minutes before ``as_of``: the lower
     bound is inclusive and there is no upper bound. Older rows are filtered out
-    first, so that the scan can skip them."""
+    first, so that the scan can skip them; in a table divided by ``ingest_date``
+    it opens the latest days only."""
+    if "ingest_date" in raw.columns:
+        raw = raw.where(F.col("ingest_date") >= F.to_date(as_of - F.expr("INTERVAL 5 MINUTES")))
     return raw.where(_since(as_of, 5)).agg(
         count_where(_since(as_of, 1)).alias("rows_last_1m"),
         count_where(_since(as_of, 5)).alias("rows_last_5m"),

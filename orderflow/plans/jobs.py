@@ -45,7 +45,10 @@ def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_ingestion(raw: DataFrame):
-    """The newest ``ingested_at`` as a scalar-subquery Column."""
+    """The newest ``ingested_at`` as a scalar-subquery Column, looked up in the newest
+    day only if the table is divided by landing date."""
+    if "ingest_date" in raw.columns:
+        raw = raw.where(F.col("ingest_date") == raw.agg(F.max("ingest_date")).scalar())
     return raw.agg(F.max("ingested_at")).scalar()
 
 
@@ -403,10 +406,12 @@ def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def _run_stream(start, spark: SparkSession, source_dir: str, job: str, batch_messages: int = 1000):
     """Run an ingest job over the topic, at most ``batch_messages`` per micro-batch.
 
-    A file stream takes whole files, so the records are first dealt into files of
-    that size; a Kafka stream limits its batches itself."""
+    A file stream takes whole files, oldest first, so a topic dump is first dealt into
+    files of that size by one task, in broker order; a Kafka stream limits and orders its
+    batches itself and isn't copied."""
     run = new_run_dir(spark, job)
-    _messages(spark, source_dir).write.option("maxRecordsPerFile", batch_messages).parquet(f"{run}/topic")
+    ordered = _messages(spark, source_dir).repartition(1).sortWithinPartitions("timestamp", "partition", "offset")
+    ordered.write.option("maxRecordsPerFile", batch_messages).parquet(f"{run}/topic")
     query = start(read_order_stream(spark, path=f"{run}/topic", max_per_trigger=1), run)
     query.awaitTermination()
     return run
@@ -418,7 +423,19 @@ def ingest_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda m, r: ingest.ingest_order_stream(m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None),
         spark, source_dir, "ingest_order_stream",
     )
-    return _landed(spark, f"{run}/raw_orders", RAW_SCHEMA)
+    return _landed(spark, f"{run}/raw_orders", RAW_SCHEMA).select(*RAW_COLUMNS)
+
+
+def ingest_batch_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the whole topic and return the lasting report of every micro-batch: the
+    offsets it read from each topic partition, and the rows it landed."""
+    run = _run_stream(
+        lambda m, r: ingest.ingest_order_stream(
+            m, f"{r}/raw_orders", f"{r}/checkpoint", trigger=None, replay_safe=True, ledger=f"{r}/ledger"
+        ),
+        spark, source_dir, "ingest_batch_ledger",
+    )
+    return _landed(spark, f"{run}/ledger", ingest.LEDGER_SCHEMA).select(*ingest.LEDGER_SCHEMA.names)
 
 
 def replay_safe_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,15 +34,16 @@ def append_raw_orders(df: DataFrame, target: str, *, jdbc: dict[str, str] | None
         df.write.mode("append").parquet(target)
 
 
-def overwrite_batch(df: DataFrame, target: str, batch_id: int, column: str = "batch_id") -> None:
+def overwrite_batch(df: DataFrame, target: str, batch_id: int, column: str = "batch_id", within: str | None = None) -> None:
     """Write one micro-batch as its own ``batch_id`` partition, replacing that
     partition if it exists, so a replayed batch replaces its rows instead of
-    adding them. Other partitions are untouched (dynamic overwrite)."""
+    adding them. Other partitions are untouched (dynamic overwrite). ``within`` names
+    a column that divides the table first, such as the landing date."""
     (
         df.withColumn(column, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*[within] * (within is not None), column)
         .parquet(target)
     )
 
@@ -53,13 +54,17 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
 
 
+def add_landing_date(df: DataFrame) -> DataFrame:
+    """Add ``ingest_date``, the UTC date a row landed."""
+    return df.withColumn("ingest_date", F.to_date("ingested_at"))
+
+
 def append_by_landing_date(df: DataFrame, target: str) -> None:
     """Append raw rows to a table divided by ``ingest_date``, the date they landed.
 
     Other dates' files stay as they are. Rows are regrouped by date before the write,
     a busy date over several files."""
-    dated = df.withColumn("ingest_date", F.to_date("ingested_at"))
-    dated.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(target)
+    add_landing_date(df).hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(target)
 
 
 def stored_days(spark: SparkSession, target: str, schema: T.StructType, column: str = "broker_date") -> DataFrame:

@@ -145,3 +145,55 @@ def test_live_aggregates_equal_batch(spark, sf_small):
     _same(jobs.stream_high_value_orders(spark, sf_small), live.high_value_orders(static))
     total = sum(r["messages"] for r in jobs.stream_status_city_counts(spark, sf_small).collect())
     assert total == static.count()
+
+
+def test_a_restart_reads_only_new_messages_and_keeps_every_report(spark, scenario_topic):
+    out = tempfile.mkdtemp(prefix="restart-")
+
+    def run() -> dict:
+        stream = _files_stream(spark, scenario_topic)
+        ingest.ingest_order_stream(stream, f"{out}/raw", f"{out}/ck", trigger=None, replay_safe=True, ledger=f"{out}/ledger").awaitTermination()
+        return {r.batch_id: (r.first_offset, r.last_offset, r.messages, r.landed, r.ingested_at) for r in spark.read.parquet(f"{out}/ledger").collect()}
+
+    first = run()
+    assert [r[:4] for _, r in sorted(first.items())] == [(0, 3, 4, 2), (4, 5, 2, 2), (6, 6, 1, 1), (7, 8, 2, 2), (9, 9, 1, 1)]
+    # New messages arrive while the job is down; its last commit is lost in the crash.
+    new = os.path.join(scenario_topic, "part-900")
+    spark.createDataFrame([_msg("new", "2024-01-01T12:50:00", 10)], MESSAGE_SCHEMA).coalesce(1).write.parquet(new)
+    last = max(int(n) for n in os.listdir(f"{out}/ck/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{out}/ck/commits/{name}"):
+            os.remove(f"{out}/ck/commits/{name}")
+    again = run()
+    assert {k: v for k, v in again.items() if k in first} == first  # the replayed batch has one report, at its old time
+    assert [r[:4] for k, r in again.items() if k not in first] == [(10, 10, 1, 1)]
+    landed = spark.read.parquet(f"{out}/raw")
+    assert landed.count() == sum(r[3] for r in again.values())
+    assert {(r.batch_id, r.ingested_at) for r in landed.collect()} == {(k, r[4]) for k, r in again.items()}
+
+
+def test_recent_counts_open_the_latest_landing_dates_only(spark, odd_dir, tmp_path):
+    from orderflow.operators import metrics
+    from orderflow.sources.sinks import append_by_landing_date
+
+    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
+    append_by_landing_date(raw, str(tmp_path / "raw"))
+    dated = spark.read.parquet(str(tmp_path / "raw"))
+    counts = metrics.recent_ingest_counts(dated, jobs.latest_ingestion(dated))
+    assert counts.collect() == metrics.recent_ingest_counts(raw, jobs.latest_ingestion(raw)).collect()
+    plan = counts._jdf.queryExecution().toString()
+    scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert any("ingest_date" in line and ">=" in line for line in scans)
+
+
+def test_ledger_covers_every_message_once(spark, sf_tiny):
+    reports = sorted(jobs.ingest_batch_ledger(spark, sf_tiny).collect(), key=lambda r: r.batch_id)
+    offsets: dict = {}
+    for r in spark.read.parquet(f"{sf_tiny}/order_messages.parquet").select("partition", "offset").collect():
+        offsets.setdefault(r[0], []).append(r[1])
+    reached: dict = {}
+    for r in reports:
+        assert r.first_offset > reached.get(r.partition, -1)
+        reached[r.partition] = r.last_offset
+        assert r.messages == sum(r.first_offset <= o <= r.last_offset for o in offsets[r.partition])
+    assert sum(r.messages for r in reports) == sum(map(len, offsets.values()))
