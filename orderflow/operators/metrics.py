@@ -163,18 +163,19 @@ def approx_amount_quantiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_daily_unique_customers(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (order_date, city) over successful orders: exact distinct orders
-    and a HyperLogLog++ estimate of distinct customers (relative standard
-    deviation ``rsd``).
-
-    The two are separate aggregates: together, Spark would keep a sketch for
-    every order id."""
-    groups = ["order_date", "city"]
-    successful = enriched.where("is_successful")
-    orders = successful.groupBy(*groups).agg(F.count_distinct("order_id").alias("orders"))
-    customers = successful.groupBy(*groups).agg(F.approx_count_distinct("user_id", rsd).alias("approx_customers"))
-    return join_null_safe(orders, customers, groups, "inner")
+def approx_daily_unique_customers(enriched: DataFrame, size_log2: int = 12) -> DataFrame:
+    """Per (order_date, city) over successful orders: exact distinct orders and an
+    estimate of distinct customers.
+
+    The estimate comes from a sketch of 2**``size_log2`` slots (standard error 1.6 % for
+    12) that holds small groups one by one. Orders are reduced to one row each, with
+    their customers, so that one scan and one large shuffle serve both counts."""
+    orders = enriched.where("is_successful").groupBy("order_date", "city", "order_id").agg(F.collect_set("user_id").alias("users"))
+    customers = orders.select("order_date", "city", F.posexplode_outer("users").alias("place", "user_id"))
+    return customers.groupBy("order_date", "city").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(size_log2))).alias("approx_customers"),
+    )
 
 
 def late_landed_revenue(enriched: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import marts, orders, quality, staging
 from orderflow.operators.ranking import join_null_safe
-from orderflow.sources.sinks import publish_view, replace_table
+from orderflow.sources.sinks import publish_view, replace_buckets, replace_table
 
 MART_DATABASE = "analytics"
 EXPORT_DATABASE = "dashboards"
@@ -160,24 +160,29 @@ def incremental_daily_revenue(spark: SparkSession, raw: DataFrame, database: str
 
 
 def upsert_order_state(spark: SparkSession, new_raw: DataFrame, database: str = MART_DATABASE,
-                       table: str = "order_state", root: str | None = None) -> DataFrame:
+                       table: str = "order_state", root: str | None = None, buckets: int = 16) -> DataFrame:
     """Merge newly landed raw rows into the order-state table keyed by order
     id, updating known orders and inserting new ones; returns the state.
 
     Beside the state, ``<table>_events`` keeps each order's distinct (status,
     event_ts) events with the latest row of each, so merging rows already seen
     changes nothing and the state always equals ``order_current_state`` over all
-    rows merged so far. Each merge writes new versions and swaps them in atomically."""
+    rows merged so far. Both tables are divided into ``buckets`` by order id, a number
+    to choose once, by the table's size; a merge reads and writes only the buckets of
+    the orders it brings."""
     log = f"{table}_events"
-    name = f"`{database}`.`{log}`"
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     incoming = staging.stg_orders(new_raw)
+    touched = [row[0] for row in incoming.select(bucket.alias("bucket")).distinct().collect()]
     if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{log}"):
-        events = orders.merge_order_state(spark.table(name), incoming)
+        known = spark.table(f"`{database}`.`{log}`").where(F.col("bucket").isin(touched)).drop("bucket")
+        events = orders.merge_order_state(known, incoming)
     else:
         events = orders.order_event_keys(incoming)
-    replace_table(spark, events, database, log, root)
-    replace_table(spark, orders.state_from_events(spark.table(name)), database, table, root)
-    return spark.table(f"`{database}`.`{table}`")
+    replace_buckets(events.withColumn("bucket", bucket), database, log, root=root)
+    merged = spark.table(f"`{database}`.`{log}`").where(F.col("bucket").isin(touched))
+    replace_buckets(orders.state_from_events(merged).withColumn("bucket", bucket), database, table, root=root)
+    return spark.table(f"`{database}`.`{table}`").drop("bucket")
 
 
 def split_by_landing(raw: DataFrame, window_days: int = 1) -> tuple[DataFrame, DataFrame]:

@@ -114,6 +114,34 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return location
 
 
+def replace_buckets(df: DataFrame, database: str, table: str, column: str = "bucket", root: str | None = None) -> None:
+    """Replace those buckets of ``database.table`` that ``df`` has rows of.
+
+    The rows are written to a new version folder; then each bucket's catalog entry
+    switches to it, so a reader sees a bucket's old or new rows, never a mix, and other
+    buckets' files are left alone. A switch that was cut short is completed by running
+    the same merge again."""
+    spark = df.sparkSession
+    name = f"`{database}`.`{table}`"
+    root = (root or f"{warehouse_root(spark)}/{database}.db/_versions").rstrip("/")
+    location = f"{root}/{table}/v-{uuid.uuid4().hex}"
+    df.repartition(column).write.partitionBy(column).parquet(location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{root}/{table}'")
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = []
+    for (bucket,) in spark.read.parquet(location).select(column).distinct().collect():
+        place = f"PARTITION (`{column}`={bucket})"
+        if f"{column}={bucket}" in known:
+            spark.sql(f"ALTER TABLE {name} {place} SET LOCATION '{location}/{column}={bucket}'")
+        else:
+            added.append(f"{place} LOCATION '{location}/{column}={bucket}'")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def publish_options(servers: str, topic: str) -> dict[str, str]:
     """Kafka sink options: all in-sync replicas acknowledge, up to three retries."""
     return {

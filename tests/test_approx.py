@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators import metrics, staging
 from orderflow.plans import jobs
 
 
-def test_approx_unique_customers_error(spark, sf_small):
-    raw = spark.read.parquet(f"{sf_small}/raw_orders.parquet")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_unique_customers_error(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    raw = spark.read.parquet(f"{source}/raw_orders.parquet")
     enriched = staging.enriched_orders(raw).where("is_successful")
     exact = {
         (r["order_date"], r["city"]): r["n"]
         for r in enriched.groupBy("order_date", "city").agg(F.count_distinct("user_id").alias("n")).collect()
     }
-    got = jobs.approx_daily_unique_customers(spark, sf_small).collect()
+    got = jobs.approx_daily_unique_customers(spark, source).collect()
     assert len(got) == len(exact)
     errors = []
     for r in got:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from orderflow.operators import marts, orders, staging
 from orderflow.plans import refresh
 
@@ -130,3 +132,16 @@ def test_publishing_waits_for_all_replicas():
 
     options = publish_options("broker:9092", "raw_orders")
     assert options["kafka.acks"] == "all" and options["kafka.retries"] == "3"
+
+
+def test_a_small_merge_leaves_other_buckets_alone(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/raw_orders.parquet")
+    files = lambda: {r[0] for r in spark.table("bucket_check.order_state").select(F.input_file_name()).distinct().collect()}
+    refresh.upsert_order_state(spark, raw, database="bucket_check")
+    before = files()
+    one = staging.stg_orders(raw).select("order_id").first()[0]
+    late = raw.where(F.col("order_id") == one).limit(1).withColumn("event_ts", F.lit("2030-01-01").cast("timestamp"))
+    late = late.withColumns({"status": F.lit("delivered"), "amount": F.lit(7).cast("decimal(10,2)")})
+    merged = refresh.upsert_order_state(spark, late, database="bucket_check")
+    assert _rows(merged) == _rows(orders.order_current_state(staging.stg_orders(raw.unionByName(late))))
+    assert len(before - files()) == 1 and len(before) == 16
