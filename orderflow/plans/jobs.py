@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.operators import marts, messages, metrics, orders, outlook, products, quality, staging
+from orderflow.operators import customers, marts, messages, metrics, orders, outlook, products, quality, staging, trends
 from orderflow.operators.ranking import join_null_safe
 from orderflow.plans import backfill, refresh
 from orderflow.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -164,6 +164,14 @@ def late_landed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.late_landed_revenue(staging.enriched_orders(_raw(spark, source_dir)))
 
 
+def value_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.value_drift(_raw(spark, source_dir))
+
+
+def revenue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.revenue_alerts(staging.enriched_orders(_raw(spark, source_dir)))
+
+
 def data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     decoded = messages.decode_order_messages(_messages(spark, source_dir))
     return metrics.data_profile(_raw(spark, source_dir), decoded)
@@ -384,6 +392,15 @@ def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.upsert_order_state(spark, later, table=table)
 
 
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active customers, from the days kept for ``source_dir``:
+    rows landed up to a day before the newest ingestion are added first, then the rest."""
+    earlier, later = refresh.split_by_landing(_raw(spark, source_dir))
+    table = f"customer_days_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    refresh.add_customer_days(spark, earlier, table=table)
+    return customers.active_customers(refresh.add_customer_days(spark, later, table=table))
+
+
 # --- streaming ---------------------------------------------------------------
 
 

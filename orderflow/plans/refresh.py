@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import marts, orders, quality, staging
+from orderflow.operators import customers, marts, orders, quality, staging
 from orderflow.operators.ranking import join_null_safe
 from orderflow.sources.sinks import publish_view, replace_buckets, replace_table
 
@@ -185,6 +185,22 @@ def upsert_order_state(spark: SparkSession, new_raw: DataFrame, database: str =
     return spark.table(f"`{database}`.`{table}`").drop("bucket")
 
 
+def add_customer_days(spark: SparkSession, new_raw: DataFrame, database: str = MART_DATABASE,
+                      table: str = "customer_days", root: str | None = None) -> DataFrame:
+    """Add newly landed raw rows to the kept table of customers' active days, which
+    answers any range of dates without the raw rows; returns the whole table.
+
+    It is divided by month, and only the months of the new orders are read and written."""
+    month = F.date_format("order_date", "yyyy-MM")
+    new = customers.customer_days(staging.enriched_orders(new_raw))
+    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}"):
+        touched = [row[0] for row in new.select(month).distinct().collect()]
+        known = spark.table(f"`{database}`.`{table}`").where(F.col("month").isin(touched)).drop("month")
+        new = known.unionByName(new).distinct()
+    replace_buckets(new.withColumn("month", month), database, table, "month", root)
+    return spark.table(f"`{database}`.`{table}`").drop("month")
+
+
 def split_by_landing(raw: DataFrame, window_days: int = 1) -> tuple[DataFrame, DataFrame]:
     """Rows landed before ``window_days`` ahead of the newest ``ingested_at``
     (or with none), and rows landed since."""

@@ -132,7 +132,7 @@ def replace_buckets(df: DataFrame, database: str, table: str, column: str = "buc
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     added = []
     for (bucket,) in spark.read.parquet(location).select(column).distinct().collect():
-        place = f"PARTITION (`{column}`={bucket})"
+        place = f"PARTITION (`{column}`='{bucket}')"
         if f"{column}={bucket}" in known:
             spark.sql(f"ALTER TABLE {name} {place} SET LOCATION '{location}/{column}={bucket}'")
         else:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from orderflow.operators import marts, metrics, orders, products, quality, staging
+from orderflow.operators import customers, marts, metrics, orders, products, quality, staging, trends
 from orderflow.plans import jobs
 
 PAIRS = [
@@ -51,6 +51,9 @@ PAIRS = [
     ("customer_cohort_retention", orders.CUSTOMER_COHORT_RETENTION_SQL),
     ("order_status_latency", orders.ORDER_STATUS_LATENCY_SQL),
     ("orders_with_references", orders.ORDERS_WITH_REFERENCES_SQL),
+    ("revenue_alerts", trends.REVENUE_ALERTS_SQL),
+    ("value_drift", trends.VALUE_DRIFT_SQL),
+    ("active_customers", customers.ACTIVE_CUSTOMERS_SQL),
     ("product_history", products.PRODUCT_HISTORY_SQL),
     ("revenue_rollup", marts.REVENUE_ROLLUP_SQL),
 ]
