@@ -32,25 +32,24 @@ WATERMARK_DELAY_SECONDS = 600
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def _as_member(value: Column, schema: str) -> Column:
-    """The body parsed as the only member of an object."""
-    return F.from_json(F.concat(F.lit('{"body":'), value.cast("string"), F.lit("}")), f"body {schema}", _STRICT)["body"]
-
-
 def parse_body(value: Column) -> Column:
     """The JSON body as a struct of the 12 wire fields (NULL for a body that
     is not one JSON object).
 
-    The body is parsed as the only element of an array, which fails on text
-    after the object and on several objects; a bad field alone is NULL. Only a
-    body with a ``]`` of its own could end that array early, so such a body must
-    hold as a member of an object, too. Numbers and other values of text fields
-    are kept as their JSON text."""
-    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    bodies = F.from_json(wrapped, T.ArrayType(WIRE_SCHEMA), _STRICT)
-    single = F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), F.lit(0))[0]
-    closes_early = F.contains(value.cast("string"), F.lit("]")) & _as_member(value, "struct<order_id:string>").isNull()
-    return F.when(~closes_early, single)
+    The body is parsed as the only element of a list, which fails on text after
+    the object and on several objects; a bad field alone is NULL. A second list,
+    with the body's length, follows: if it isn't found in its place, the body has
+    brackets of its own that end the first list early. Numbers and other values of
+    text fields are kept as their JSON text."""
+    text = value.cast("string")
+    wrapped = F.concat(F.lit("[["), text, F.lit('],[{"quantity":'), F.length(text), F.lit("}]]"))
+    lists = F.from_json(wrapped, T.ArrayType(T.ArrayType(WIRE_SCHEMA)), _STRICT)
+
+    def is_whole(found: Column) -> Column:
+        ends = F.get(F.get(found, F.lit(1)), F.lit(0))["quantity"] == F.length(text)
+        return (F.size(found) == 2) & (F.size(found[0]) == 1) & ends
+
+    return F.get(F.filter(F.array(lists), is_whole), F.lit(0))[0][0]
 
 
 def typed_fields(body: Column) -> list[Column]:
@@ -234,7 +233,8 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
     last value counts. Bodies that are not JSON objects are left out."""
     body, fields = _decoding_columns()
     usable = F.array_compact(F.array(*[F.when(field.isNotNull(), F.lit(name)) for name, field in zip(EVENT_FIELDS, fields)]))
-    members = F.map_entries(_as_member(F.col("value"), "map<string,string>"))
+    member = F.from_json(F.concat(F.lit('{"body":'), F.col("value").cast("string"), F.lit("}")), "body map<string,string>", _STRICT)
+    members = F.map_entries(member["body"])
     bodies = messages.select("timestamp", "value", body).where("_body IS NOT NULL").select("timestamp", usable.alias("usable"), members.alias("members"))
     names = F.col("members.key")
     last = F.filter("members", lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
