@@ -69,21 +69,6 @@ def typed_fields(body: Column) -> list[Column]:
     return cols
 
 
-def cast_order_types(wire: DataFrame) -> DataFrame:
-    """Type a frame of the 12 wire fields (prices as doubles, event time as
-    text): prices to decimal(10,2), event time to a UTC timestamp; values
-    that do not convert become NULL."""
-    typed = {
-        "unit_price": F.col("unit_price").try_cast(MONEY),
-        "amount": F.col("amount").try_cast(MONEY),
-        "event_ts": parse_event_time(F.col("event_ts")),
-    }
-    return wire.withColumns(typed)
-
-
-def add_high_value_flag(df: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """``amount > threshold``: strict, after rounding, NULL for a NULL amount."""
-    return df.withColumn("is_high_value", F.col("amount") > threshold)
 
 
 def decode_order_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -50,9 +50,6 @@ def valid_order_predicate() -> Column:
     )
 
 
-def filter_valid_orders(raw: DataFrame) -> DataFrame:
-    return raw.where(valid_order_predicate())
-
 
 @cache
 def cleaned_text_columns() -> dict[str, Column]:
@@ -73,12 +70,6 @@ def date_part_columns(ts: str = "event_ts") -> dict[str, Column]:
     return {"order_date": F.to_date(ts), "order_hour": F.hour(ts)}
 
 
-def normalize_order_text(df: DataFrame) -> DataFrame:
-    return df.withColumns(cleaned_text_columns())
-
-
-def add_date_parts(df: DataFrame, ts: str = "event_ts") -> DataFrame:
-    return df.withColumns(date_part_columns(ts))
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
@@ -150,20 +141,8 @@ def enrichment_columns() -> dict[str, Column]:
     }
 
 
-def add_value_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("value_bucket", value_bucket())
-
-
-def add_payment_type(df: DataFrame) -> DataFrame:
-    return df.withColumn("payment_type", payment_type())
-
-
-def flag_successful(df: DataFrame) -> DataFrame:
-    return df.withColumn("is_successful", is_successful())
 
 
-def add_day_of_week(df: DataFrame) -> DataFrame:
-    return df.withColumn("day_of_week", day_name_padded(F.col("event_ts")))
 
 
 def int_orders_enriched(stg: DataFrame) -> DataFrame:

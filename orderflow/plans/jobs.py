@@ -13,7 +13,6 @@ from __future__ import annotations
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +24,7 @@ from orderflow.session import ensure_utc, kept_dir, new_run_dir
 from orderflow.sources.sinks import append_by_landing_date, append_raw_orders, publish_to_kafka, replace_table
 from orderflow.sources.tables import (
     ORDER_TOPIC,
+    read_landed,
     read_order_messages,
     read_order_stream,
     read_product_catalog,
@@ -123,7 +123,7 @@ def recent_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.status_breakdown(_raw(spark, source_dir))
+    return metrics.sort_status_breakdown(metrics.status_breakdown(_raw(spark, source_dir)))
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,10 +414,8 @@ def _topic_files(source_dir: str) -> str:
 def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows a streaming job landed at ``path``; empty when the stream brought
     no rows, so nothing was written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    landed = read_landed(spark, path, schema)
+    return spark.createDataFrame([], schema) if landed is None else landed
 
 
 def _run_stream(start, spark: SparkSession, source_dir: str, job: str, batch_messages: int = 1000):

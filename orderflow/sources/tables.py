@@ -7,7 +7,9 @@ filters and column selections of the jobs reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderflow.schema import MESSAGE_SCHEMA
 
@@ -22,6 +24,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def read_landed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows a job has written to ``path`` so far, or None if it hasn't written any."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed, append-only order table (14 columns)."""
     return read_table(spark, source_dir, "raw_orders")

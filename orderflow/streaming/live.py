@@ -21,7 +21,6 @@ then dropped).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from orderflow.functions.text import title_case_words, trim_spaces
 from orderflow.operators.messages import decode_order_messages
 from orderflow.operators.staging import valid_order_predicate
 from orderflow.sources.sinks import overwrite_batch
+from orderflow.sources.tables import read_landed
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -108,20 +108,13 @@ def distinct_view(spark: SparkSession, target: str, keys: list[str], name: str,
                   key_schema: T.StructType | None = None) -> DataFrame:
     """Distinct ids per key from a ``start_new_id_log`` log; empty (with
     ``key_schema`` plus the count) when no batch has written yet."""
-    log = _read_log(spark, target)
+    log = read_landed(spark, target)
     if log is None:
         fields = [*(key_schema.fields if key_schema else []), T.StructField(name, T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
     return log.groupBy(*keys).agg(F.sum("_new_ids").cast("bigint").alias(name))
 
 
-def _read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:  # no batch has written to the log yet
-        return None
-
-
 def status_city_counts(messages: DataFrame) -> DataFrame:
     """Messages per (status, city) exactly as sent; undecodable messages
     count under (NULL, NULL)."""
@@ -162,7 +155,7 @@ def current_view(spark: SparkSession, target: str, keys: list[str],
                  schema: T.StructType | None = None) -> DataFrame:
     """The newest row of every group in an update log. Groups with NULL keys
     are groups too. Empty, with ``schema``, when no batch has written yet."""
-    log = _read_log(spark, target)
+    log = read_landed(spark, target)
     if log is None:
         return spark.createDataFrame([], schema or T.StructType([]))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]

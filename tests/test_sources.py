@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.schema import RAW_COLUMNS
 from orderflow.sources.sinks import append_raw_orders, jdbc_options, overwrite_batch, replace_table
+from orderflow.sources.tables import read_landed
 
 
 def test_jdbc_append_round_trip(spark, sf_tiny):
@@ -41,3 +43,11 @@ def test_replace_table_swaps_versions(spark):
     assert first != second
     assert spark.table("swap_check.t").count() == 7
     assert spark.read.parquet(first).count() == 3
+
+
+def test_only_a_missing_table_counts_as_not_landed(spark, tmp_path):
+    assert read_landed(spark, str(tmp_path / "none")) is None
+    assert read_landed(spark, str(tmp_path)) is None
+    (tmp_path / "broken.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        read_landed(spark, str(tmp_path)).collect()
