@@ -481,7 +481,7 @@ def _live(spark: SparkSession, source_dir: str, job: str, build, keys: list[str]
     ensure_utc(spark)
     run = new_run_dir(spark, job)
     aggregate = build(read_order_stream(spark, path=_topic_files(source_dir)))
-    live.start_update_log(aggregate, f"{run}/log", f"{run}/checkpoint", trigger=None).awaitTermination()
+    live.start_update_log(aggregate, keys, f"{run}/log", f"{run}/checkpoint", trigger=None).awaitTermination()
     return live.current_view(spark, f"{run}/log", keys, aggregate.schema)
 
 
@@ -497,7 +497,7 @@ def _live_with_distinct(spark: SparkSession, source_dir: str, job: str, rows, ke
     aggregate = rows(read_order_stream(spark, path=topic)).groupBy(*keys).agg(*measures)
     tagged = rows(read_order_stream(spark, path=topic))
     running = [
-        live.start_update_log(aggregate, f"{sums}/log", f"{sums}/checkpoint", trigger=None),
+        live.start_update_log(aggregate, keys, f"{sums}/log", f"{sums}/checkpoint", trigger=None),
         live.start_new_id_log(tagged, keys, "order_id", f"{ids}/log", f"{ids}/checkpoint", trigger=None),
     ]
     for query in running:

@@ -4,8 +4,12 @@ Each aggregate is a stateful streaming ``groupBy`` whose state lives in the
 checkpoint, so counts carry across micro-batches and survive a restart. In
 update mode every batch emits only the groups it changed; the writer stores
 those rows under the batch id, and ``current_view`` reads the newest row per
-group. Writing a batch twice (a replay) replaces it, and the table never has
-to be rewritten in full, however many groups it holds.
+group. Writing a batch twice (a replay) replaces it.
+
+Batches are stored in segments of a fixed number. The last batch of a segment
+folds it into a snapshot, together with the snapshot before it. A view reads the
+latest snapshot and the one segment after it, so it opens and lists a bounded
+number of batches however long the job has run.
 
 Exact distinct counts (orders per window) run as a second stream: a keyed
 ``dropDuplicates`` on (key, order id) keeps one state entry per pair, and
@@ -21,7 +25,10 @@ then dropped).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +51,53 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 MINUTE_KEYS = ["window_start", "window_end"]
 HOUR_CITY_KEYS = ["window_start", "city"]
+SEGMENT_BATCHES = 100
+
+
+def newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` of every group."""
+    values = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+
+
+def summed_new_ids(log: DataFrame, keys: list[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(F.sum("_new_ids").alias("_new_ids"))
+
+
+def write_log_batch(batch: DataFrame, target: str, batch_id: int, fold: Callable[[DataFrame], DataFrame],
+                    segment_batches: int = SEGMENT_BATCHES) -> None:
+    """Store one micro-batch in the live log at ``target``; the last one of a segment also
+    stores the snapshot that ``fold`` makes of all rows so far.
+
+    A snapshot gets a folder of its own and counts once ``finished`` names it, so readers
+    never see half of one, and a replayed batch makes it anew. ``segment_batches`` must
+    stay the same for the life of a log."""
+    segment = batch_id // segment_batches
+    overwrite_batch(batch.withColumn("segment", F.lit(segment)), f"{target}/batches", batch_id, within="segment")
+    if (batch_id + 1) % segment_batches:
+        return
+    spark, folder = batch.sparkSession, f"{target}/snapshots/v-{uuid.uuid4().hex}"
+    rows = read_log(spark, target, before=segment)
+    if rows is not None:
+        fold(rows).write.parquet(folder)
+    finished = spark.createDataFrame([(segment, folder)], "segment bigint, folder string")
+    finished.coalesce(1).write.mode("append").parquet(f"{target}/finished")
+
+
+def read_log(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The latest snapshot of a live log and the rows stored since, or None if there are
+    neither. ``before`` takes the latest snapshot of the segments before that one."""
+    finished = read_landed(spark, f"{target}/finished")
+    segment, folder = -1, None
+    if finished is not None:
+        if before is not None:
+            finished = finished.where(F.col("segment") < before)
+        segment, folder = finished.agg(F.coalesce(F.max("segment"), F.lit(-1)), F.max_by("folder", "segment")).first()
+    snapshot = read_landed(spark, folder) if folder else None
+    recent = read_landed(spark, f"{target}/batches/segment={segment + 1}")
+    if snapshot is None or recent is None:
+        return snapshot if recent is None else recent
+    return snapshot.unionByName(recent, allowMissingColumns=True)
 
 
 def minute_rows(messages: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -89,13 +143,14 @@ def distinct_pairs(rows: DataFrame, keys: list[str], id_col: str) -> DataFrame:
 
 
 def start_new_id_log(rows: DataFrame, keys: list[str], id_col: str, target: str, checkpoint: str,
-                     trigger: str | None = "30 seconds") -> StreamingQuery:
+                     trigger: str | None = "30 seconds", segment_batches: int = SEGMENT_BATCHES) -> StreamingQuery:
     """Maintain an exact running count of distinct ``id_col`` per ``keys``:
     every micro-batch counts its newly seen pairs per key and stores those
     counts under its batch id (replaced on replay). ``distinct_view`` sums
     them."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new_ids")), target, batch_id)
+        new = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new_ids"))
+        write_log_batch(new, target, batch_id, lambda log: summed_new_ids(log, keys), segment_batches)
 
     writer = distinct_pairs(rows, keys, id_col).writeStream.outputMode("append").option(
         "checkpointLocation", checkpoint
@@ -108,11 +163,11 @@ def distinct_view(spark: SparkSession, target: str, keys: list[str], name: str,
                   key_schema: T.StructType | None = None) -> DataFrame:
     """Distinct ids per key from a ``start_new_id_log`` log; empty (with
     ``key_schema`` plus the count) when no batch has written yet."""
-    log = read_landed(spark, target)
+    log = read_log(spark, target)
     if log is None:
         fields = [*(key_schema.fields if key_schema else []), T.StructField(name, T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
-    return log.groupBy(*keys).agg(F.sum("_new_ids").cast("bigint").alias(name))
+    return summed_new_ids(log, keys).withColumnRenamed("_new_ids", name)
 
 
 def status_city_counts(messages: DataFrame) -> DataFrame:
@@ -141,12 +196,14 @@ def high_value_orders(messages: DataFrame, threshold: int = 5000) -> DataFrame:
     )
 
 
-def start_update_log(aggregate: DataFrame, target: str, checkpoint: str, trigger: str | None = "30 seconds") -> StreamingQuery:
-    """Run a streaming aggregate in update mode, storing each batch's changed
-    groups under its batch id (replaced on replay)."""
-    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: overwrite_batch(batch, target, batch_id)
-    )
+def start_update_log(aggregate: DataFrame, keys: list[str], target: str, checkpoint: str,
+                     trigger: str | None = "30 seconds", segment_batches: int = SEGMENT_BATCHES) -> StreamingQuery:
+    """Run a streaming aggregate over ``keys`` in update mode, storing each batch's
+    changed groups under its batch id (replaced on replay)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log_batch(batch, target, batch_id, lambda log: newest_rows(log, keys), segment_batches)
+
+    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -155,12 +212,10 @@ def current_view(spark: SparkSession, target: str, keys: list[str],
                  schema: T.StructType | None = None) -> DataFrame:
     """The newest row of every group in an update log. Groups with NULL keys
     are groups too. Empty, with ``schema``, when no batch has written yet."""
-    log = read_landed(spark, target)
+    log = read_log(spark, target)
     if log is None:
         return spark.createDataFrame([], schema or T.StructType([]))
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return newest_rows(log, keys).drop("batch_id")
 
 
 def start_alerts(alerts: DataFrame, target: str, checkpoint: str, trigger: str | None = "30 seconds") -> StreamingQuery:

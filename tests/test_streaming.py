@@ -197,3 +197,37 @@ def test_ledger_covers_every_message_once(spark, sf_tiny):
         reached[r.partition] = r.last_offset
         assert r.messages == sum(r.first_offset <= o <= r.last_offset for o in offsets[r.partition])
     assert sum(r.messages for r in reports) == sum(map(len, offsets.values()))
+
+
+def test_live_views_read_a_snapshot_and_the_batches_since(spark):
+    # Made-up topic: seven micro-batches, the last of which arrives after a restart.
+    offset = iter(range(100))
+    batches = [[_msg(o, f"2024-01-01T12:0{i % 3}:30", next(offset)) for o in ("a", f"b{i}", None)] for i in range(6)]
+    folder = _topic(spark, batches)
+    out = tempfile.mkdtemp(prefix="live-")
+
+    def run() -> None:
+        rows = live.minute_rows(_files_stream(spark, folder))
+        counts = rows.groupBy(*live.MINUTE_KEYS).agg(F.count(F.lit(1)).alias("messages"))
+        live.start_update_log(counts, live.MINUTE_KEYS, f"{out}/counts", f"{out}/ck1", None, segment_batches=3).awaitTermination()
+        live.start_new_id_log(rows, live.MINUTE_KEYS, "order_id", f"{out}/ids", f"{out}/ck2", None, segment_batches=3).awaitTermination()
+
+    def check() -> None:
+        expected = live.event_counts_per_minute(spark.read.parquet(f"{folder}/*"))
+        counts = live.current_view(spark, f"{out}/counts", live.MINUTE_KEYS)
+        _same(counts, expected.drop("orders"))
+        _same(live.distinct_view(spark, f"{out}/ids", live.MINUTE_KEYS, "orders"), expected.drop("messages"))
+        read = counts.inputFiles()
+        assert any("/snapshots/" in f for f in read)
+        assert not any("segment=0" in f or "segment=1" in f for f in read)
+
+    run()
+    check()
+    # The commit of the batch that made the last snapshot is lost, so it is replayed.
+    for ck in ("ck1", "ck2"):
+        for name in ("5", ".5.crc"):
+            os.remove(f"{out}/{ck}/commits/{name}")
+    late = os.path.join(folder, "part-900")
+    spark.createDataFrame([_msg("z", "2024-01-01T12:01:40", 50)], MESSAGE_SCHEMA).coalesce(1).write.parquet(late)
+    run()
+    check()
