@@ -531,6 +531,12 @@ def stream_hourly_city_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return revenue.select("window_start", "city", "orders", "revenue")
 
 
+def stream_stalled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unfinished orders without a new event for more than 48 hours, and when they moved on."""
+    events = _live(spark, source_dir, "stream_stalled_orders", live.order_events, live.EVENT_KEYS)
+    return live.stalled_orders(events)
+
+
 def stream_high_value_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = new_run_dir(spark, "stream_high_value_orders")
@@ -552,6 +558,11 @@ def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlook.churn_risk(staging.enriched_orders(_raw(spark, source_dir)))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products with customers in common, and how far beyond chance."""
+    return products.products_bought_together(staging.enriched_orders(_raw(spark, source_dir)))
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-order cohorts and the share of each still ordering in later months."""
     return orders.customer_cohort_retention(staging.enriched_orders(_raw(spark, source_dir)))

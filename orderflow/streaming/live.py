@@ -35,6 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.text import title_case_words, trim_spaces
 from orderflow.operators.messages import decode_order_messages
+from orderflow.operators.orders import status_rank
+from orderflow.operators.ranking import previous_within_groups
 from orderflow.operators.staging import valid_order_predicate
 from orderflow.sources.sinks import overwrite_batch
 from orderflow.sources.tables import read_landed
@@ -51,6 +53,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 MINUTE_KEYS = ["window_start", "window_end"]
 HOUR_CITY_KEYS = ["window_start", "city"]
+EVENT_KEYS = ["order_id", "status", "event_ts"]
 SEGMENT_BATCHES = 100
 
 
@@ -196,6 +199,33 @@ def high_value_orders(messages: DataFrame, threshold: int = 5000) -> DataFrame:
     )
 
 
+def order_events(messages: DataFrame) -> DataFrame:
+    """Every distinct event of valid orders, with the broker time of its latest message.
+
+    All other messages share a group of nulls: they are no events, but they show how
+    far the topic has come. On a stream this keeps one small state entry per event, so
+    an order with very many events isn't gathered anywhere."""
+    decoded = decode_order_messages(messages, keep=("timestamp",))
+    keys = [F.when(valid_order_predicate(), F.col(c)).alias(c) for c in EVENT_KEYS]
+    return decoded.select(*keys, "timestamp").groupBy(*EVENT_KEYS).agg(F.max("timestamp").alias("arrived_at"))
+
+
+def stalled_orders(events: DataFrame, hours: int = 48) -> DataFrame:
+    """Placed, confirmed or shipped orders that showed no new event for more than ``hours``.
+
+    ``events`` are ``order_events`` or a view of their log. An order's last event is
+    measured against the latest broker time in the topic, so a stall shows as soon as
+    any message arrives after it fell due, and ``moved_on_at`` stays null until the
+    order's next event. Events that arrive late correct or withdraw a stall."""
+    clock = events.agg(F.max("arrived_at")).scalar()
+    latest_first = [F.desc("event_ts"), status_rank(F.col("status")).desc()]
+    real = events.where(F.col("order_id").isNotNull()).select(*EVENT_KEYS)
+    followed = previous_within_groups(real, ["order_id"], latest_first, "event_ts", "moved_on_at")
+    waited = F.unix_micros(F.coalesce("moved_on_at", clock)) - F.unix_micros("event_ts")
+    stalled = followed.where(F.col("status").isin("placed", "confirmed", "shipped") & (waited > hours * 3_600_000_000))
+    return stalled.select("order_id", "status", F.col("event_ts").alias("since"), "moved_on_at")
+
+
 def start_update_log(aggregate: DataFrame, keys: list[str], target: str, checkpoint: str,
                      trigger: str | None = "30 seconds", segment_batches: int = SEGMENT_BATCHES) -> StreamingQuery:
     """Run a streaming aggregate over ``keys`` in update mode, storing each batch's

@@ -55,6 +55,7 @@ PAIRS = [
     ("value_drift", trends.VALUE_DRIFT_SQL),
     ("active_customers", customers.ACTIVE_CUSTOMERS_SQL),
     ("product_history", products.PRODUCT_HISTORY_SQL),
+    ("products_bought_together", products.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("revenue_rollup", marts.REVENUE_ROLLUP_SQL),
 ]
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators import messages
+from orderflow.operators.staging import valid_order_predicate
 from orderflow.plans import jobs
 from orderflow.schema import MESSAGE_SCHEMA
 from orderflow.sources.tables import read_order_stream
@@ -231,3 +232,45 @@ def test_live_views_read_a_snapshot_and_the_batches_since(spark):
     spark.createDataFrame([_msg("z", "2024-01-01T12:01:40", 50)], MESSAGE_SCHEMA).coalesce(1).write.parquet(late)
     run()
     check()
+
+
+def _stalls(rows, clock) -> set:
+    """Stalled orders by a plain walk along each order's events."""
+    rank = ["placed", "confirmed", "shipped", "delivered", "cancelled"]
+    found, events = set(), sorted({(r.order_id, r.event_ts, rank.index(r.status)) for r in rows})
+    for (order, since, at), after in zip(events, [*events[1:], (None, None, None)]):
+        moved = after[1] if after[0] == order else None
+        if at < 3 and (moved or clock) - since > dt.timedelta(hours=48):
+            found.add((order, rank[at], since, moved))
+    return found
+
+
+def test_stalls_show_when_due_and_are_withdrawn_by_late_events(spark):
+    # Made-up topic; broker records are stamped 2024-01-01 12:00.
+    folder = _topic(spark, [
+        [_msg("quiet", "2023-12-30T11:59:59", 0), _msg("edge", "2023-12-30T12:00:00", 1)],
+        [_msg("slow", "2023-12-20T00:00:00", 2), _msg("slow", "2023-12-25T00:00:00", 3, "delivered")],
+        [_msg("slow", "2023-12-20T00:00:00", 4), _msg("free", "2023-12-01T00:00:00", 5, amount=0.0)],
+    ])
+    out = tempfile.mkdtemp(prefix="stalled-")
+
+    def run() -> set:
+        live.start_update_log(live.order_events(_files_stream(spark, folder)), live.EVENT_KEYS, f"{out}/log", f"{out}/ck", None).awaitTermination()
+        return {(r.order_id, r.since.day, r.moved_on_at and r.moved_on_at.day) for r in live.stalled_orders(live.current_view(spark, f"{out}/log", live.EVENT_KEYS)).collect()}
+
+    assert run() == {("quiet", 30, None), ("slow", 20, 25)}
+    late = [_msg("slow", "2023-12-21T12:00:00", 6, "confirmed"), _msg("quiet", "2023-12-31T00:00:00", 7, "shipped")]
+    spark.createDataFrame(late, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "part-900"))
+    # A body that can't be decoded, an hour later: only the clock moves.
+    spark.createDataFrame([(None, b"{", "raw_orders", 0, 8, dt.datetime(2024, 1, 1, 13), 0)], MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "part-901"))
+    assert run() == {("edge", 30, None), ("slow", 21, 25)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_stalled_orders_equal_a_plain_walk(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    topic = spark.read.parquet(f"{source}/order_messages.parquet")
+    rows = messages.decode_order_messages(topic, keep=()).where(valid_order_predicate()).collect()
+    clock = topic.agg(F.max("timestamp")).first()[0]
+    found = [tuple(r) for r in jobs.stream_stalled_orders(spark, source).collect()]
+    assert len(found) == len(set(found)) and set(found) == _stalls(rows, clock)
