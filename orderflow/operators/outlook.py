@@ -1,4 +1,4 @@
-"""Forward-looking views: product demand forecasts and customer churn risk.
+"""Forward-looking views: product demand, customer churn risk and customer value.
 
 Both are built from per-key aggregates (per product-day, per customer), so a
 best-selling product or a very active customer is pre-aggregated in every
@@ -131,3 +131,48 @@ def churn_risk(enriched: DataFrame, as_of: Column | None = None,
         score.alias("risk_score"),
         F.when(score >= high, "high").when(score >= medium, "medium").otherwise("low").alias("risk_band"),
     )
+
+
+def customer_lifetime_value(enriched: DataFrame, horizon: int = 30, history_days: int = 365, typical_orders: int = 20) -> DataFrame:
+    """Forecast what each customer spends in the ``horizon`` days after the latest order
+    date, from successful orders, and how the same forecast did ``horizon`` days ago.
+
+    A customer is expected to go on ordering at the rate of the last ``history_days``
+    (fewer if the shop is younger), drawn toward the mean of all customers as far as
+    chance alone would explain how much customers differ. An order is worth the
+    customer's mean order, drawn toward everyone's as if they had placed
+    ``typical_orders`` more of that value. Customers without an order by the day of the
+    backtest have none."""
+    rows = enriched.where(F.col("is_successful") & F.col("user_id").isNotNull()).select("user_id", "order_date", "amount")
+    first, as_of = rows.agg(F.min("order_date")).scalar(), rows.agg(F.max("order_date")).scalar()
+    ends = {"now": as_of, "then": F.date_sub(as_of, horizon)}
+    starts = {name: F.greatest(first, F.date_sub(end, history_days - 1)) for name, end in ends.items()}
+    day = F.col("order_date")
+    recent = {name: (day >= starts[name]) & (day <= end) for name, end in ends.items()}
+    customers = rows.groupBy("user_id").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("revenue_to_date"),
+        F.coalesce(F.sum(F.when(day > ends["then"], F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("actual"),
+        (F.min("order_date") <= ends["then"]).alias("known_then"),
+        *[F.count_if(inside).cast("double").alias(f"orders_{name}") for name, inside in recent.items()],
+        *[F.coalesce(F.sum(F.when(inside, F.col("amount"))).cast("double"), F.lit(0.0)).alias(f"spent_{name}") for name, inside in recent.items()],
+    ).withColumn("known_now", F.lit(True))
+
+    def forecast(name: str) -> Column:
+        orders, spent = F.col(f"orders_{name}"), F.col(f"spent_{name}")
+        known = customers.where(f"known_{name}")
+        everyone = known.agg(F.struct(
+            F.avg(orders).alias("orders"), F.var_pop(orders).alias("spread"), F.try_divide(F.sum(spent), F.sum(orders)).alias("value"),
+        )).scalar()
+        mean, value = everyone["orders"], F.coalesce(everyone["value"], F.lit(0.0))
+        own = F.greatest(F.coalesce(1 - F.try_divide(mean, everyone["spread"]), F.lit(0.0)), F.lit(0.0))
+        days = F.datediff(ends[name], starts[name]) + 1
+        expected = (own * orders + (1 - own) * mean) * horizon / days
+        return expected * (spent + typical_orders * value) / (orders + typical_orders)
+
+    return customers.select(
+        "user_id",
+        "revenue_to_date",
+        forecast("now").alias(f"forecast_{horizon}d"),
+        F.when(F.col("known_then"), F.col("actual")).alias("backtest_actual"),
+        F.when(F.col("known_then"), forecast("then")).alias("backtest_forecast"),
+    )

@@ -558,6 +558,11 @@ def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlook.churn_risk(staging.enriched_orders(_raw(spark, source_dir)))
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer will spend in the next 30 days, with a backtest."""
+    return outlook.customer_lifetime_value(staging.enriched_orders(_raw(spark, source_dir)))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products with customers in common, and how far beyond chance."""
     return products.products_bought_together(staging.enriched_orders(_raw(spark, source_dir)))

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators import outlook, staging
+from orderflow.plans import jobs
 
 
 def test_forecast_fit_matches_least_squares(spark, sf_small):
@@ -80,3 +83,41 @@ def test_every_product_sold_gets_a_forecast(spark, sf_small):
     enriched = staging.enriched_orders(spark.read.parquet(f"{sf_small}/raw_orders.parquet"))
     sold = enriched.where("is_successful and product_id is not null").select("product_id").distinct()
     assert sold.join(outlook.demand_forecast(enriched), "product_id", "left_anti").count() == 0
+
+
+def _backtest_error(rows) -> float:
+    """Squared error of the backtest, as a share of that of forecasting the mean."""
+    tested = [(float(r.backtest_actual), r.backtest_forecast) for r in rows if r.backtest_actual is not None]
+    mean = sum(a for a, _ in tested) / len(tested)
+    return sum((a - f) ** 2 for a, f in tested) / sum((a - mean) ** 2 for a, _ in tested)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_customer_value_backtest_beats_the_mean(spark, data_root, folder):
+    rows = jobs.customer_lifetime_value(spark, f"{data_root}/{folder}").collect()
+    assert len({r.user_id for r in rows}) == len(rows)
+    assert all(r.forecast_30d >= 0 and math.isfinite(r.forecast_30d) for r in rows)
+    assert all((r.backtest_actual is None) == (r.backtest_forecast is None) for r in rows)
+    assert _backtest_error(rows) <= 0.85
+
+
+def test_customer_value_by_hand(spark):
+    # Made-up orders: 40 days of history, the backtest sees the first 10.
+    day = dt.date(2024, 1, 1)
+    orders = [("a", 0, 10), ("a", 3, 30), ("a", 9, 20), ("a", 39, 5), ("b", 5, 100), ("c", 20, 7), ("d", 9, 40)]
+
+    def run(orders) -> dict:
+        data = [(u, day + dt.timedelta(days=d), Decimal(a), True) for u, d, a in orders]
+        rows = spark.createDataFrame(data, "user_id string, order_date date, amount decimal(10,2), is_successful boolean")
+        return {r.user_id: r for r in outlook.customer_lifetime_value(rows).collect()}
+
+    found = run(orders)
+    # Orders by then: a 3, b 1, d 1: mean 5/3, spread 8/9, so chance explains all of it.
+    assert found["a"].backtest_forecast == pytest.approx(5 / 3 * 30 / 10 * (60 + 20 * 40) / 23)
+    assert (found["a"].revenue_to_date, found["a"].backtest_actual, found["b"].backtest_actual) == (65, 5, 0)
+    assert found["c"].backtest_actual is None and found["c"].backtest_forecast is None
+    later = run([*orders, ("b", 25, 900), ("e", 30, 1)])
+    assert {u: later[u].backtest_forecast for u in "abd"} == {u: found[u].backtest_forecast for u in "abd"}
+    only = run([("a", 0, 10)])["a"]
+    assert only.forecast_30d == pytest.approx(300) and only.backtest_forecast is None
+    assert run([]) == {}
