@@ -9,6 +9,7 @@ fewer tasks, so that little padding remains however many tasks there were.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -38,8 +39,10 @@ PIECES = T.StructType([
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    This holds for tokenizers that never join text across white space and drop the
-    white space itself. The memory is emptied when it reaches ``most`` words.
+    This holds for tokenizers that never join text across white space, drop the white
+    space itself and never join a letter with punctuation but the apostrophe. So words
+    are remembered without their commas and quotes, which leaves fewer of them to
+    encode. The memory is emptied when it reaches ``most`` words.
     """
 
     def __init__(self, path: str, most: int = 2_000_000):
@@ -47,6 +50,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.sides = np.zeros(256, np.uint8)
+        self.sides[[ord(c) for c in string.ascii_letters]] = 1
+        self.sides[[ord(c) for c in string.punctuation if c not in "'" + special]] = 2
         self.most = most
         self.forget()
 
@@ -58,7 +65,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where those of each text begin."""
-        words = split_words(texts, SPACED, fold_case=False)
+        words = split_words(texts, SPACED, fold_case=False, sides=self.sides)
         hashes, example, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
         spot = np.searchsorted(self.known, hashes)
         fresh = np.append(self.known, np.uint64(0))[spot] != hashes if len(self.known) else np.ones(len(hashes), bool)

@@ -91,13 +91,19 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = end
 
 
-def split_words(texts: pa.Array, kind: np.ndarray = SPACED, fold_case: bool = True) -> Words:
-    """Split texts into words and hash each; ``fold_case`` lower-cases A to Z."""
+def split_words(texts: pa.Array, kind: np.ndarray = SPACED, fold_case: bool = True, sides: np.ndarray | None = None) -> Words:
+    """Split texts into words and hash each; ``fold_case`` lower-cases A to Z.
+
+    ``sides`` marks bytes as 1 or 2, or 0 for neither: words are cut between a 1 and a 2."""
     data, bounds = text_bytes(texts)
     inside = kind[data]
     edges = np.empty(len(data) + 1, bool)
     edges[0], edges[-1] = True, True
     np.not_equal(inside[1:], inside[:-1], out=edges[1:-1]) if len(data) else None
+    if sides is not None and len(data):
+        side = sides[data]
+        edges[1:-1] |= side[1:] + side[:-1] * np.uint8(4) == 6
+        edges[1:-1] |= side[1:] * np.uint8(4) + side[:-1] == 6
     edges[bounds] = True
     at = np.flatnonzero(edges)
     is_word = inside[at[:-1]] if len(data) else np.empty(0, bool)

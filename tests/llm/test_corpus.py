@@ -10,6 +10,7 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,14 @@ def test_language_model(docs, texts):
     assert {r.train_tokens for r in rows} == {sum(counts.values())}
 
 
+def test_word_encoder_gives_the_tokenizers_ids():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["a<|endoftext|>b <|startoftext|>", "it's, dogs',x 's'll.'re !'s", "...a'.b e\u0301'se\u0301, a,'s", "don'T-'tis x\u0301,\u0301a", None, "", "$$$ a$b"]
+    ids, first = encoder.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[first[i] : first[i + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packed_ids_are_the_tokenizers(docs, texts):
     from tokenizers import Tokenizer
 
