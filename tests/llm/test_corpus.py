@@ -69,6 +69,15 @@ def test_similar_documents_equal_all_pairs(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {None, *want.values()}
 
 
+def test_long_regular_words_stay_different(spark):
+    # Made-up words of two letters in a pattern whose halves mirror each other.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(1, one), (2, other), (3, one.upper()), (4, f"{one} x y z {other} x y z"), (5, f"{other} x y z {one} x y z")]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), size=4, threshold=0.85)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 5, 4), (5, 5, 5)]
+
+
 def test_block_keys_are_shared_by_all_similar_sets():
     import numpy as np
 
