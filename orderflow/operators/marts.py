@@ -143,19 +143,27 @@ def revenue_rollup(enriched: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct customers of successful orders at every
     level of month, city and category, from all of them down to none.
 
-    Distinct counts don't add up, so each level counts afresh, from rows that were
-    first reduced to one per order, customer and finest group."""
+    Distinct counts don't add up. So the groups of each order and each customer are
+    collected first, and every level then counts an id once in each group it reaches."""
     keys = ["month", "city", "category"]
-    finest = (
-        successful_orders(enriched)
-        .groupBy(F.trunc("order_date", "month").alias("month"), "city", "category", "order_id", "user_id")
-        .agg(F.sum("amount").alias("amount"))
+    rows = successful_orders(enriched).withColumn("month", F.trunc("order_date", "month"))
+    revenue = rows.cube(*keys).agg(F.grouping_id().cast("int").alias("_left_out"), F.sum("amount").alias("revenue"))
+    ids = F.array(*[F.struct(F.lit(of).alias("_of"), F.col(id_).alias("_id")) for of, id_ in (("orders", "order_id"), ("customers", "user_id"))])
+    groups = (
+        rows.select(*keys, F.inline(ids)).where("_id IS NOT NULL")
+        .groupBy("_of", "_id").agg(F.collect_set(F.struct(*keys)).alias("_groups"))
     )
-    levels = finest.cube(*keys).agg(
-        F.grouping_id().alias("_left_out"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("customers"),
-        F.sum("amount").cast("decimal(20,2)").alias("revenue"),
+
+    def reached(left_out: int):
+        kept = lambda group: [F.when(F.lit(not left_out & bit), group[key]).alias(key) for key, bit in zip(keys, (4, 2, 1))]
+        return F.array_distinct(F.transform("_groups", lambda group: F.struct(F.lit(left_out).alias("_left_out"), *kept(group))))
+
+    each = groups.select("_of", F.inline(F.flatten(F.array(*[reached(left_out) for left_out in range(8)]))))
+    counts = each.groupBy("_left_out", *keys).agg(*[F.count_if(F.col("_of") == of).alias(of) for of in ("orders", "customers")])
+    both = revenue.unionByName(counts, allowMissingColumns=True).groupBy("_left_out", *keys)
+    levels = both.agg(
+        *[F.coalesce(F.sum(of), F.lit(0)).cast("bigint").alias(of) for of in ("orders", "customers")],
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
     names = [F.when(F.col("_left_out").bitwiseAND(bit) == 0, key) for key, bit in zip(keys, (4, 2, 1))]
     level = F.when(F.col("_left_out") == 7, "all").otherwise(F.concat_ws(",", *names))

@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from orderflow.operators import marts, staging
 from orderflow.plans import jobs
 
 BATCH_JOBS = [
@@ -59,3 +60,11 @@ def test_event_level_windows_are_partitioned(spark, sf_tiny, name):
         # Every window is keyed by the piece of its group, so no group is
         # sorted by a single task however large it is.
         assert "_piece" in line, line
+
+
+def test_rollup_makes_no_copies_of_ids_for_its_levels(spark, sf_tiny):
+    plan = _plan(marts.revenue_rollup(staging.enriched_orders(jobs.read_raw_orders(spark, sf_tiny))))
+    copied = [part.split("\n\n")[0] for part in plan.split(") Expand")[1:] if "Arguments:" in part.split("\n\n")[0]]
+    assert copied
+    for arguments in copied:
+        assert "order_id" not in arguments and "user_id" not in arguments, arguments
