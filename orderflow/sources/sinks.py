@@ -120,12 +120,13 @@ def replace_buckets(df: DataFrame, database: str, table: str, column: str = "buc
     The rows are written to a new version folder; then each bucket's catalog entry
     switches to it, so a reader sees a bucket's old or new rows, never a mix, and other
     buckets' files are left alone. A switch that was cut short is completed by running
-    the same merge again."""
+    the same merge again. Rows are written where they are, a file for each task and
+    bucket, so a bucket of any size is never moved to one task."""
     spark = df.sparkSession
     name = f"`{database}`.`{table}`"
     root = (root or f"{warehouse_root(spark)}/{database}.db/_versions").rstrip("/")
     location = f"{root}/{table}/v-{uuid.uuid4().hex}"
-    df.repartition(column).write.partitionBy(column).parquet(location)
+    df.write.partitionBy(column).parquet(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{root}/{table}'")

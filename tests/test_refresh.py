@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import marts, orders, staging
 from orderflow.plans import refresh
+from orderflow.sources.sinks import replace_buckets
 
 
 def _rows(df):
@@ -145,3 +146,11 @@ def test_a_small_merge_leaves_other_buckets_alone(spark, odd_dir):
     merged = refresh.upsert_order_state(spark, late, database="bucket_check")
     assert _rows(merged) == _rows(orders.order_current_state(staging.stg_orders(raw.unionByName(late))))
     assert len(before - files()) == 1 and len(before) == 16
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    rows = spark.range(0, 1000, 1, 4).select("id", F.lit(0).alias("bucket"))
+    replace_buckets(rows, "bucket_check", "one_bucket")
+    stored = spark.table("bucket_check.one_bucket")
+    assert stored.count() == 1000
+    assert stored.select(F.input_file_name()).distinct().count() == 4
