@@ -21,14 +21,25 @@ def active_customers(days: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Da
     ``days`` holds ``customer_days``. A customer counts from an active day on until the
     span has passed or the next active day takes over, so nobody counts twice, and a
     running sum of arrivals and departures gives every date's count. Each customer's days
-    are sorted on their own; the sums run over one row per city and date."""
-    everywhere, own_city = (F.struct(F.lit(scope).alias("scope"), city.alias("city")) for scope, city in (("all", F.lit(None).cast("string")), ("city", F.col("city"))))
-    scoped = days.select("order_date", "user_id", F.explode(F.array(everywhere, own_city)).alias("_of")).select("_of.*", "order_date", "user_id").distinct()
-    following = F.lead("order_date").over(Window.partitionBy("scope", "city", "user_id").orderBy("order_date"))
+    are collected once and serve all scopes; the sums run over one row per city and date."""
+    visits = days.groupBy("user_id").agg(F.sort_array(F.collect_set(F.struct("city", "order_date"))).alias("_visits"))
+    dates = F.array_sort(F.array_distinct("_visits.order_date"))
+    everywhere = F.transform(dates, lambda date: F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("city"), date.alias("order_date")))
+    own_city = F.transform("_visits", lambda visit: F.struct(F.lit("city").alias("scope"), visit.city.alias("city"), visit.order_date.alias("order_date")))
+
+    def with_next(visits):
+        def following(visit, i):
+            after = F.get(visits, i + 1)
+            return F.struct(visit.scope.alias("scope"), visit.city.alias("city"), visit.order_date.alias("order_date"),
+                            F.when(after.city.eqNullSafe(visit.city), after.order_date).alias("_next"))
+        return F.transform(visits, following)
+
+    scoped = visits.select(everywhere.alias("_all"), own_city.alias("_city"))
+    scoped = scoped.select(F.inline(F.concat(with_next(F.col("_all")), with_next(F.col("_city")))))
     change = lambda date, steps: F.struct(date.alias("date"), *[F.lit(step).alias(f"_{span}") for span, step in zip(spans, steps)])
     arrives = change(F.col("order_date"), [1] * len(spans))
     leaves = [change(F.least(F.date_add("order_date", span), F.col("_next")), [-(other == span) for other in spans]) for span in spans]
-    changes = scoped.withColumn("_next", following).select("scope", "city", F.inline(F.array(arrives, *leaves)))
+    changes = scoped.select("scope", "city", F.inline(F.array(arrives, *leaves)))
     sums = changes.groupBy("scope", "city", "date").agg(F.max(f"_{spans[0]}").alias("_present"), *[F.sum(f"_{span}").alias(f"_{span}") for span in spans])
     until = Window.partitionBy("scope", "city").orderBy("date")
     running = sums.select("*", *[F.sum(f"_{span}").over(until).alias(f"customers_{span}d") for span in spans])

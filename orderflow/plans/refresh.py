@@ -197,7 +197,9 @@ def add_customer_days(spark: SparkSession, new_raw: DataFrame, database: str = M
         touched = [row[0] for row in new.select(month).distinct().collect()]
         known = spark.table(f"`{database}`.`{table}`").where(F.col("month").isin(touched)).drop("month")
         new = known.unionByName(new).distinct()
-    replace_buckets(new.withColumn("month", month), database, table, "month", root)
+    # Regrouped in parts of bounded size, so that no task both groups and sorts a large share.
+    regrouped = new.withColumn("month", month).hint("rebalance", "month")
+    replace_buckets(regrouped, database, table, "month", root)
     return spark.table(f"`{database}`.`{table}`").drop("month")
 
 

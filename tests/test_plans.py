@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from orderflow.operators import marts, staging
+from orderflow.operators import customers, marts, staging
 from orderflow.plans import jobs
 
 BATCH_JOBS = [
@@ -68,3 +68,9 @@ def test_rollup_makes_no_copies_of_ids_for_its_levels(spark, sf_tiny):
     assert copied
     for arguments in copied:
         assert "order_id" not in arguments and "user_id" not in arguments, arguments
+
+
+def test_active_customers_sorts_no_table_of_visits(spark):
+    days = spark.range(3).selectExpr("date'2026-01-05' AS order_date", "'Pune' AS city", "string(id) AS user_id")
+    windows = [line for line in _plan(customers.active_customers(days)).splitlines() if "windowspecdefinition" in line]
+    assert windows and not any("user_id" in line for line in windows)
