@@ -6,10 +6,12 @@ clash with those that the operators add. All personal data is invented for the t
 
 from __future__ import annotations
 
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +195,39 @@ def test_language_model(docs, texts):
     assert {r.train_tokens for r in rows} == {sum(counts.values())}
 
 
+def katz_score(words: list, pairs: Counter, single: Counter, keeps) -> float:
+    total, score = sum(single.values()), 0.0
+    one = lambda w: max(single[w], 1) / (total + 1)
+    for before, word in zip(["<start>", *words], [*words, None]):
+        after = {w: n for (b, w), n in pairs.items() if b == before}
+        count = sum(after.values()) + 1
+        kept = {w: n * keeps[min(n, len(keeps) - 1)] if n < len(keeps) else n for w, n in after.items()}
+        if word in after:
+            score += math.log10(kept[word] / count)
+        else:
+            score += math.log10((count - sum(kept.values())) / count / (1 - sum(map(one, after))) * one(word))
+    return score
+
+
+@pytest.mark.parametrize("common", [scoring.COMMON, 100, 1])
+def test_language_model_knows_each_rare_word(docs, texts, monkeypatch, common):
+    """However few words every task has in its table, each word keeps its own chance."""
+    monkeypatch.setattr(scoring, "COMMON", common)
+    found = defaultdict(list)
+    for r in scoring.score_texts(docs.withColumn("train", F.col("n_words") % 4 != 0), "train").collect():
+        found[r.doc_id].append(r.score)
+    pairs, single = Counter(), Counter()
+    for i, (_, text) in enumerate(texts):
+        words = (text or "").lower().split()
+        if i % 4:
+            single.update([*words, None])
+            pairs.update(zip(["<start>", *words], [*words, None]))
+    times = Counter(min(n, scoring.DISCOUNTED + 2) for n in pairs.values())
+    keeps = scoring.discounts(np.array([times[i] for i in range(scoring.DISCOUNTED + 3)], float))
+    for key, text in texts[:30:4] + texts[30:38]:
+        assert min(abs(katz_score((text or "").lower().split(), pairs, single, keeps) - x) for x in found[key]) < 1e-3
+
+
 def test_word_encoder_gives_the_tokenizers_ids():
     encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["a<|endoftext|>b <|startoftext|>", "it's, dogs',x 's'll.'re !'s", "...a'.b e\u0301'se\u0301, a,'s", "don'T-'tis x\u0301,\u0301a", None, "", "$$$ a$b"]
