@@ -98,6 +98,15 @@ def test_dedup_across_batches_drops_repeats_and_late_rows(spark, scenario_topic)
     assert {"b", "c"} <= set(kept)
 
 
+def test_dedup_across_batches_keeps_its_state_in_few_partitions(spark, scenario_topic):
+    out = tempfile.mkdtemp(prefix="dedup-state-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ingest.ingest_dedup_across_batches(_files_stream(spark, scenario_topic), f"{out}/raw", f"{out}/ck",
+                                       trigger=None).awaitTermination()
+    assert len([n for n in os.listdir(f"{out}/ck/state/0") if n.isdigit()]) == ingest.STATE_PARTITIONS < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_ingest_laws_on_topic(spark, sf_small):
     landed = jobs.ingest_order_stream(spark, sf_small)
     decoded = messages.decode_order_messages(spark.read.parquet(f"{sf_small}/order_messages.parquet"), keep=())
