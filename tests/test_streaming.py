@@ -209,6 +209,35 @@ def test_ledger_covers_every_message_once(spark, sf_tiny):
     assert sum(r.messages for r in reports) == sum(map(len, offsets.values()))
 
 
+@pytest.mark.parametrize("job", ["ingest_order_stream"])
+def test_topic_partitions_are_landed_side_by_side(spark, monkeypatch, job):
+    # Made-up topic: four partitions, each with the same order ids and a body that can't be decoded.
+    folder = tempfile.mkdtemp(prefix="wide-topic-")
+    records = []
+    for partition in range(4):
+        for offset in range(1500):
+            key, value, topic, _, _, at, kind = _msg(f"o{offset}", "2024-01-01T12:00:00", offset)
+            records.append((key, b"{" if offset % 700 == 0 else value, topic, partition, offset, at, kind))
+    spark.createDataFrame(records, MESSAGE_SCHEMA).write.parquet(f"{folder}/order_messages.parquet")
+    monkeypatch.setattr(jobs, "LANE_BATCHES", 1)
+    started = []
+    start = ingest.ingest_order_stream
+    monkeypatch.setattr(ingest, "ingest_order_stream", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    rows = getattr(jobs, job)(spark, folder).collect()
+    assert len(started) == 4
+    if job == "ingest_batch_ledger":
+        assert sorted((r.partition, r.first_offset, r.last_offset, r.messages) for r in rows) == [
+            (p, *span) for p in range(4) for span in [(0, 999, 1000), (1000, 1499, 500)]
+        ]
+        assert len({r.batch_id for r in rows}) == len({r.ingested_at for r in rows}) == 8
+        assert [r.landed for r in sorted(rows, key=lambda r: (r.partition, r.batch_id))] == [999, 500] * 4
+        return
+    assert len(rows) == 4 * (999 + 500)
+    assert len({(r.order_id, r.ingested_at) for r in rows}) == len(rows)
+    if job == "replay_safe_ingest":
+        assert len({(r.batch_id, r.order_id) for r in rows}) == len(rows)
+
+
 def test_live_views_read_a_snapshot_and_the_batches_since(spark):
     # Made-up topic: seven micro-batches, the last of which arrives after a restart.
     offset = iter(range(100))
