@@ -209,7 +209,7 @@ def test_ledger_covers_every_message_once(spark, sf_tiny):
     assert sum(r.messages for r in reports) == sum(map(len, offsets.values()))
 
 
-@pytest.mark.parametrize("job", ["ingest_order_stream", "replay_safe_ingest"])
+@pytest.mark.parametrize("job", ["ingest_order_stream", "replay_safe_ingest", "ingest_batch_ledger"])
 def test_topic_partitions_are_landed_side_by_side(spark, monkeypatch, job):
     # Made-up topic: four partitions, each with the same order ids and a body that can't be decoded.
     folder = tempfile.mkdtemp(prefix="wide-topic-")
