@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from orderflow.llm import collocations
@@ -71,5 +72,15 @@ def test_shared_filter_bits_change_nothing(spark, rows, monkeypatch):
     assert {(r.lang, *r.words): r.number for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("held", [1 << 20, 40])
+def test_a_task_sums_its_counts_before_it_passes_them_on(monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD", held)
+    slices = [pa.RecordBatch.from_pydict({"key": list(range(i, i + 10)), "phrase": [f"p{k}" for k in range(i, i + 10)], "number": [1] * 10}) for i in [0, 5] * 20]
+    got = pa.Table.from_batches(collocations._summed(iter(slices))).to_pylist()
+    assert sorted((r["key"], r["phrase"], r["number"]) for r in got) == [(k, f"p{k}", 40 if 5 <= k < 10 else 20) for k in range(15)]
+    many = [pa.RecordBatch.from_pydict({"key": list(range(i, i + 30)), "number": [1] * 30}) for i in range(0, 300, 30)]
+    assert sum(batch.num_rows for batch in collocations._summed(iter(many))) == 300
+
+
 def test_no_texts(spark):
     assert collocations.find_collocations(spark.createDataFrame([], COLUMNS)).count() == 0
