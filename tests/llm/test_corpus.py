@@ -114,6 +114,17 @@ def test_exact_repeats_are_found_behind_variants_and_parts(spark):
     assert want <= {tuple(r) for r in found.collect()}
 
 
+def test_an_exact_copy_has_one_row_however_much_its_text_shares(spark):
+    one, two = prose(4000, 70), prose(4001, 90)
+    both = f"{one} {two}"
+    rows = [(1, one), (2, two), (3, both), (4, both), (5, both), (5, both), (None, both), (6, "few words"), (7, "few words"), (5, two)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r)[:6] for r in passages.shared_passages(df).collect())
+    assert found == [(3, 0, 70, 1, 0, 70), (3, 70, 160, 2, 0, 90), (4, 0, 160, 3, 0, 160), (5, 0, 90, 2, 0, 90), (5, 0, 160, 3, 0, 160)]
+    matched = passages._shared_windows(passages._without(df, passages._copies(df, "text", "doc_id"), "text", "doc_id"), "text", "doc_id", 46)
+    assert {r.doc for r in matched.collect()} == {3}
+
+
 def test_passages_in_another_order_are_all_found(spark):
     for sizes in ((60, 60), (55, 90)):
         one, two = (prose(3000 + size + i, size) for i, size in enumerate(sizes))
